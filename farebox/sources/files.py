@@ -50,20 +50,30 @@ def data_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in extra]
 
 
-def with_row_position(df: DataFrame, name: str = "row_position") -> DataFrame:
-    """Add a zero-based position over all files: files by path, then row.
+def file_offsets(df: DataFrame) -> DataFrame:
+    """Per input file: the number of rows in all files before it (files by path).
 
-    Row counts per file are aggregated (no data columns are read), turned
-    into running offsets over the files, and joined back.  The offset table
-    has one row per file; it is broadcast when the number of input files is
-    within ``MAX_BROADCAST_FILES`` and shuffled otherwise.
+    Row counts per file are aggregated without reading data columns; the
+    running sum runs over one row per file.
     """
     counts = df.groupBy(FILE_PATH).agg(F.count(F.lit(1)).alias("_file_rows"))
     before = Window.orderBy(FILE_PATH).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
+    return counts.select(
         FILE_PATH, F.coalesce(F.sum("_file_rows").over(before), F.lit(0)).cast("long").alias("_file_offset")
     )
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
+
+
+def with_row_position(df: DataFrame, name: str = "row_position", files: DataFrame | None = None) -> DataFrame:
+    """Add a zero-based position over all files: files by path, then row.
+
+    ``files`` is the full scan the positions count over (default ``df``
+    itself; pass the source scan when ``df`` holds only some of its rows).
+    The offset table has one row per file; it is broadcast when the number
+    of input files is within ``MAX_BROADCAST_FILES`` and shuffled otherwise.
+    """
+    files = df if files is None else files
+    offsets = file_offsets(files)
+    if len(files.inputFiles()) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     return df.join(offsets, FILE_PATH).withColumn(name, F.col("_file_offset") + F.col(ROW_INDEX)).drop("_file_offset")
 
