@@ -107,3 +107,15 @@ def append_atomic(df: DataFrame, name: str, schema: T.StructType | None = None,
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """The published contents of ``name``."""
     return spark.table(_quote(name))
+
+
+def publish_existing(spark: SparkSession, path: str, name: str, schema: T.StructType, fmt: str = "parquet") -> str:
+    """Publish files already in place as the contents of ``name``, without copying them.
+
+    The files become an external part: dropping it never deletes them.
+    """
+    current_parts(spark, name)
+    part = _new_part_name(name)
+    spark.catalog.createTable(part, path=path, source=fmt, schema=schema)
+    _point_view(spark, name, [part])
+    return part
