@@ -1,6 +1,6 @@
 """Helpers that spell the reports' exact rounding rule in DuckDB SQL.
 
-The reports' reference SQL (constants beside each report) is run by the
+Each report's SQL statement (a constant beside the report) is run by the
 tests on DuckDB over the same Parquet tables.  DuckDB's ``avg`` of a decimal
 is a double, so the exact rule -- decimal mean rounded half away from zero --
 is written out in integer arithmetic on millionths.
