@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import col_of, nan_to_null
+from farebox.operators.quantiles import exact_quantiles
 from farebox.sources.files import data_columns
 
 PROFILE_QUANTILES = (0.25, 0.5, 0.75)
@@ -43,11 +44,10 @@ def profile_numeric(
 
     NULL and NaN are skipped (pass a mapping of name -> column to mark more
     values as missing, e.g. a sentinel).  ``exact=True`` gives quartiles with
-    linear interpolation at position ``q * (count - 1)``; Spark's
-    ``percentile`` keeps a value -> count map per column, so its memory is
-    bounded by the column's distinct values, not by its rows.
-    ``exact=False`` uses ``percentile_approx`` (rank error below
-    ``1/accuracy``) for columns with too many distinct values.
+    linear interpolation at position ``q * (count - 1)``, computed by
+    :func:`farebox.operators.quantiles.exact_quantiles` over range-partitioned
+    value counts, so no task holds a whole column.  ``exact=False`` uses
+    ``percentile_approx`` (rank error below ``1/accuracy``) in one pass.
 
     The table is unpivoted to (column_name, value) pairs and grouped by
     column name, so each column's statistics are finished in its own task.
@@ -57,18 +57,20 @@ def profile_numeric(
     else:
         columns = {k: nan_to_null(col_of(v).cast("double")) for k, v in columns.items()}
     qs = list(PROFILE_QUANTILES)
-    if exact:
-        quart = F.percentile(F.col("value"), qs)
-    else:
-        quart = F.percentile_approx(F.col("value"), qs, accuracy)
-    stats = _long_form(df, columns).groupBy("column_name").agg(
+    long = _long_form(df, columns)
+    aggs = [
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        quart.alias("_q"),
         F.max("value").alias("max"),
-    )
+    ]
+    if exact:
+        stats = long.groupBy("column_name").agg(*aggs)
+        quartiles = exact_quantiles(long, "column_name", "value", qs).withColumnRenamed("quantiles", "_q")
+        stats = stats.join(quartiles, "column_name", "left")
+    else:
+        stats = long.groupBy("column_name").agg(*aggs, F.percentile_approx(F.col("value"), qs, accuracy).alias("_q"))
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _ord int")
     out = names.join(stats, "column_name", "left")
     return out.orderBy("_ord").select(

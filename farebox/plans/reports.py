@@ -28,6 +28,7 @@ from farebox.functions import (
     with_rounded_means,
 )
 from farebox.operators.profiling import profile_numeric
+from farebox.operators.quantiles import exact_quantiles
 from farebox.operators.relational import average_by, count_by, top_k
 from farebox.plans import read_stored, read_zones
 from farebox.plans.sql import (
@@ -194,16 +195,19 @@ def payment_breakdown_by_vendor(trips: DataFrame) -> DataFrame:
 def payment_distance_profile(trips: DataFrame) -> DataFrame:
     """Distance distribution per payment label: mean, median, 90th percentile, max, zeros.
 
-    Quantiles are exact with linear interpolation.  No rounding.
+    Quantiles are exact with linear interpolation, computed without
+    gathering a label's distances in one task.  No rounding.
     """
     d = nan_to_null("trip_distance")
-    out = trips.groupBy(payment_label("payment_type").alias("payment_type_name")).agg(
+    labelled = trips.select(payment_label("payment_type").alias("payment_type_name"), d.alias("_d"), "trip_distance")
+    out = labelled.groupBy("payment_type_name").agg(
         F.count(F.lit(1)).alias("total_trips"),
-        F.avg(d).alias("mean_distance"),
-        F.percentile(d, [0.5, 0.9]).alias("_q"),
-        F.max(d).alias("max_distance"),
+        F.avg("_d").alias("mean_distance"),
+        F.max("_d").alias("max_distance"),
         F.count_if(F.col("trip_distance") == 0).alias("zero_distance_trips"),
     )
+    quantiles = exact_quantiles(labelled, "payment_type_name", "_d", [0.5, 0.9]).withColumnRenamed("quantiles", "_q")
+    out = out.join(quantiles, "payment_type_name", "left")
     return out.select(
         "payment_type_name",
         "total_trips",

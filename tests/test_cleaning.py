@@ -127,3 +127,20 @@ def test_empty_input_keeps_schemas(spark):
     assert hourly_fare_tip(trips).count() == 0
     assert payment_type_breakdown(trips).columns == ["payment_type_name", "total_trips", "average_trip_distance"]
     assert tuple(cleaning_counts(spark.createDataFrame([], SCHEMA), position="row_id").first()) == (0, 0, 0, 0)
+
+
+def test_exact_quantiles_match_numpy_across_slices(spark):
+    import numpy as np
+
+    from farebox.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    rows = [("a", float(x)) for x in rng.integers(0, 50, 997)] + [("b", float(x)) for x in rng.normal(size=31)]
+    rows += [("c", 7.0), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    for slices in (1, 3, 16):
+        got = {r.g: r.quantiles for r in exact_quantiles(df, "g", "v", qs, slices=slices).collect()}
+        for g in "abc":
+            vals = np.array([v for k, v in rows if k == g and v is not None])
+            assert np.allclose(got[g], np.quantile(vals, qs), rtol=0, atol=1e-12)
