@@ -78,18 +78,22 @@ def quarantine(raw: DataFrame) -> DataFrame:
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """Keys with two or more raw rows: row count, distinct whole rows, first position.
 
-    Whole rows are compared as one struct, so NULL equals NULL and NaN
-    equals NaN (Spark normalises NaN in grouping keys).
+    Two plain aggregates, both combined map-side: rows are first counted per
+    whole row (all raw columns; NULL equals NULL and Spark normalises NaN in
+    grouping keys, so NaN equals NaN), then the whole-row groups are counted
+    per key.  A key with many copies is spread over its distinct rows before
+    the second step.
     """
     cols = data_columns(raw)
     pos = with_row_position(raw)
-    g = pos.groupBy(*RAW_KEY).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(F.struct(*cols)).alias("distinct_rows"),
-        F.min("row_position").alias("first_position"),
+    rows = pos.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"), F.min("row_position").alias("_first"))
+    g = rows.groupBy(*RAW_KEY).agg(
+        F.sum("_n").cast("long").alias("row_count"),
+        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+        F.min("_first").alias("first_position"),
     )
     return g.filter(F.col("row_count") >= 2).select(
-        "VendorID", "tpep_pickup_datetime", "row_count", F.col("distinct_rows").cast("long"), "first_position"
+        "VendorID", "tpep_pickup_datetime", "row_count", "distinct_rows", "first_position"
     )
 
 
