@@ -28,6 +28,7 @@ __all__ = [
     "finish_rounded_mean",
     "with_rounded_means",
     "rounded_decimal_sum",
+    "round_half_up",
 ]
 
 
@@ -89,7 +90,7 @@ def payment_label(c: str | Column) -> Column:
 
 
 def decimal6(c: str | Column) -> Column:
-    """Value as DECIMAL(18,6), with NaN (and so infinities' NaN cousins) as NULL.
+    """Value as DECIMAL(18,6), with NaN as NULL.
 
     Six places hold every cent value exactly; sums then stay exact and do
     not depend on the order partitions are combined in, unlike double sums.
@@ -136,3 +137,12 @@ def with_rounded_means(df: DataFrame, names: list[str], scale: int = 2) -> DataF
 def rounded_decimal_sum(c: str | Column, scale: int = 2) -> Column:
     """Exact decimal sum of non-missing values, rounded half away from zero, as DOUBLE."""
     return F.round(F.sum(decimal6(c)), scale).cast("double")
+
+
+def round_half_up(x: str | Column, scale: int = 2) -> Column:
+    """Round a value half away from zero on its decimal digits, as DOUBLE.
+
+    Rounding the double directly would act on its binary value (1.005 is
+    stored just below 1.005); the decimal cast first fixes six places.
+    """
+    return F.round(decimal6(x), scale).cast("double")

@@ -20,6 +20,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.functions import col_of, is_missing, nan_to_null
 from farebox.schema import MISSING_SENTINEL, RAW_KEY, RAW_TO_STORED, STORED_SCHEMA
@@ -99,6 +100,27 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select([F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Bind ``df``'s columns to ``schema`` by position and coerce each value.
+
+    Floating NaN becomes NULL first; a floating value bound to an integer
+    column is rounded half away from zero, as a database does on insert,
+    instead of being truncated by a bare cast.
+    """
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}")
+    out = []
+    for name, field in zip(df.columns, schema.fields):
+        c = F.col(name)
+        src = df.schema[name].dataType
+        if isinstance(src, (T.DoubleType, T.FloatType)):
+            c = nan_to_null(c)
+            if isinstance(field.dataType, T.IntegralType):
+                c = F.round(c, 0)
+        out.append(c.cast(field.dataType).alias(field.name))
+    return df.select(out)
+
+
 def rounded_count(c: str | Column) -> Column:
     """A count as INT: missing becomes -1, fractions round half away from zero."""
     c = col_of(c)
@@ -194,3 +216,7 @@ def cleaning_counts(raw: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), positi
         F.count_if(F.col("_flags") >= 1).alias("after_fare_filter"),
         F.count_if(F.col("_flags") == 3).alias("after_interval_filter"),
     )
+
+
+# The stage report under its report name.
+cleaning_row_counts = cleaning_counts

@@ -8,7 +8,16 @@ from farebox.sources.files import (
     scan_parquet,
     with_row_position,
 )
-from farebox.sources.tables import append_atomic, current_parts, publish_atomic, read_table
+from farebox.sources.tables import (
+    append_atomic,
+    bulk_insert,
+    current_parts,
+    publish_atomic,
+    publish_existing,
+    read_table,
+    replace_table,
+    scan_table,
+)
 
 __all__ = [
     "POSITION_COLUMNS",
@@ -21,4 +30,8 @@ __all__ = [
     "current_parts",
     "publish_atomic",
     "read_table",
+    "bulk_insert",
+    "publish_existing",
+    "replace_table",
+    "scan_table",
 ]

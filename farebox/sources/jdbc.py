@@ -109,3 +109,8 @@ def read_jdbc(
             .option("numPartitions", num_partitions)
         )
     return reader.load()
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Replace ``table`` in the database at ``url``; ``properties`` hold user, password and driver."""
+    write_jdbc_replace(df, url, table, properties["user"], properties["password"], properties.get("driver"))

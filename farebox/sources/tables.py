@@ -119,3 +119,18 @@ def publish_existing(spark: SparkSession, path: str, name: str, schema: T.Struct
     spark.catalog.createTable(part, path=path, source=fmt, schema=schema)
     _point_view(spark, name, [part])
     return part
+
+
+def replace_table(df: DataFrame, target: str, schema: T.StructType | None = None) -> str:
+    """Full refresh of ``target`` with ``df``; readers see old or new contents whole."""
+    return publish_atomic(df, target, schema)
+
+
+def bulk_insert(df: DataFrame, target: str) -> str:
+    """Insert all rows of ``df`` into ``target`` by position, all or nothing."""
+    return append_atomic(df, target)
+
+
+def scan_table(spark: SparkSession, source: str) -> DataFrame:
+    """Read a published table by name (see :func:`farebox.sources.jdbc.read_jdbc` for databases)."""
+    return read_table(spark, source)

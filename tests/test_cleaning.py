@@ -144,3 +144,17 @@ def test_exact_quantiles_match_numpy_across_slices(spark):
         for g in "abc":
             vals = np.array([v for k, v in rows if k == g and v is not None])
             assert np.allclose(got[g], np.quantile(vals, qs), rtol=0, atol=1e-12)
+
+
+def test_conform_schema_rounds_and_nulls(spark):
+    from pyspark.sql import types as T
+
+    from farebox.functions import round_half_up
+    from farebox.operators.cleaning import conform_schema
+
+    df = spark.createDataFrame([(1.5, 2.0), (2.5, float("nan")), (None, 1.0)], "a double, b double")
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.DoubleType())])
+    got = [tuple(r) for r in conform_schema(df, schema).collect()]
+    assert got == [(2, 2.0), (3, None), (None, 1.0)]
+    vals = spark.createDataFrame([(1.005,), (10.075,), (-1.005,)], "x double")
+    assert [r[0] for r in vals.select(round_half_up("x")).collect()] == [1.01, 10.08, -1.01]
