@@ -24,11 +24,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.cleaning import clean_trips
+from pyspark import StorageLevel
+
+from farebox.operators.cleaning import clean_trips, label_first_rows, reject_reason, to_stored_columns
 from farebox.plans import RAW_TABLE, STORED_TABLE, table_path
-from farebox.plans.raw import quarantine, read_raw
+from farebox.plans.raw import REJECT_COLUMNS, read_raw
 from farebox.schema import STORED_SCHEMA
-from farebox.sources.files import require_raw_columns
+from farebox.sources.files import require_raw_columns, with_row_position
 from farebox.sources.tables import append_atomic, publish_atomic, publish_existing, read_table
 
 log = logging.getLogger("farebox.load")
@@ -67,14 +69,34 @@ def ingest_trips(
     """Replace ``table`` with the cleaned raw files, all or nothing.
 
     With ``quarantine_table``, the rows the cleaning drops are published
-    beside it, each with its position and the first rule it failed.
+    beside it, each with its position and the first rule it failed.  Both
+    outputs then come from one labelling of the raw rows (first-of-key found
+    by a map-side aggregate and joined back on the row position), so the raw
+    month is shuffled once for both tables.
     """
-    cleaned, seen_raw, seen_clean = load_cleaned(spark, raw_paths)
-    part = publish_atomic(cleaned, table, STORED_SCHEMA)
-    result = LoadResult(table, part, seen_raw.get["rows"], seen_clean.get["rows"])
+    if not quarantine_table:
+        cleaned, seen_raw, seen_clean = load_cleaned(spark, raw_paths)
+        part = publish_atomic(cleaned, table, STORED_SCHEMA)
+        result = LoadResult(table, part, seen_raw.get["rows"], seen_clean.get["rows"])
+        log.info("loaded %s: %d raw rows, %d cleaned rows", table, result.raw_rows, result.clean_rows)
+        return result
+
+    raw = read_raw(spark, raw_paths)
+    require_raw_columns(raw.schema)
+    labelled = label_first_rows(with_row_position(raw)).withColumn("reject_reason", reject_reason(F.col("_is_first")))
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        seen_clean = Observation("clean_rows")
+        kept = to_stored_columns(labelled.filter(F.col("reject_reason").isNull()))
+        part = publish_atomic(kept.observe(seen_clean, F.count(F.lit(1)).alias("rows")), table, STORED_SCHEMA)
+        seen_rejected = Observation("rejected_rows")
+        rejects = labelled.filter(F.col("reject_reason").isNotNull()).select("row_position", "reject_reason", *REJECT_COLUMNS)
+        q_part = publish_atomic(rejects.observe(seen_rejected, F.count(F.lit(1)).alias("rows")), quarantine_table)
+    finally:
+        labelled.unpersist()
+    clean_rows = seen_clean.get["rows"]
+    result = LoadResult(table, part, clean_rows + seen_rejected.get["rows"], clean_rows, q_part)
     log.info("loaded %s: %d raw rows, %d cleaned rows", table, result.raw_rows, result.clean_rows)
-    if quarantine_table:
-        result.quarantine_part = publish_atomic(quarantine(read_raw(spark, raw_paths)), quarantine_table)
     return result
 
 

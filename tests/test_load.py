@@ -54,3 +54,15 @@ def test_append_keeps_existing_rows(spark, sf001):
     assert after.count() == before + result.clean_rows
     stored = spark.read.parquet(os.path.join(sf001, "stored_trips.parquet"))
     assert stored.exceptAll(after).count() == 0
+
+
+def test_load_with_quarantine_splits_every_raw_row(spark, sf001):
+    result = ingest_trips(spark, raw_path(sf001), "t_load_q", quarantine_table="t_load_q_rejected")
+    table = read_table(spark, "t_load_q")
+    rejected = read_table(spark, "t_load_q_rejected")
+    clean = raw.clean_trips_job(spark, sf001)
+    assert table.exceptAll(clean).count() == 0 and clean.exceptAll(table).count() == 0
+    want = raw.rejected_trips_job(spark, sf001)
+    assert rejected.exceptAll(want).count() == 0 and want.exceptAll(rejected).count() == 0
+    assert result.raw_rows == pq.read_metadata(raw_path(sf001)).num_rows
+    assert result.clean_rows + rejected.count() == result.raw_rows
