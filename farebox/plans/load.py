@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 
 from farebox.operators.cleaning import clean_trips, label_first_rows, reject_reason, to_stored_columns
 from farebox.plans import RAW_TABLE, STORED_TABLE, table_path
-from farebox.plans.raw import REJECT_COLUMNS, read_raw
+from farebox.plans.raw import QUARANTINE_TABLE, REJECT_COLUMNS, read_raw
 from farebox.schema import STORED_SCHEMA
 from farebox.sources.files import require_raw_columns, with_row_position
 from farebox.sources.tables import append_atomic, publish_atomic, publish_existing, read_table
@@ -119,7 +119,7 @@ HISTORY_TABLE = "yellow_trips_history"
 
 def ingest_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw month of ``data_dir`` into ``yellow_trips`` and read it back."""
-    ingest_trips(spark, table_path(data_dir, RAW_TABLE), LOAD_TABLE, quarantine_table=f"{LOAD_TABLE}_rejected")
+    ingest_trips(spark, table_path(data_dir, RAW_TABLE), LOAD_TABLE, quarantine_table=QUARANTINE_TABLE)
     return read_table(spark, LOAD_TABLE)
 
 

@@ -34,6 +34,7 @@ from farebox.sources.files import (
     scan_parquet,
     with_row_position,
 )
+from farebox.sources.tables import publish_atomic, read_table
 
 RAW_PROFILE_COLUMNS = ["VendorID", "passenger_count", "payment_type", "PULocationID", "DOLocationID"]
 REJECT_COLUMNS = [
@@ -155,8 +156,13 @@ def cleaning_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_counts(with_row_position(_raw(spark, data_dir)))
 
 
+QUARANTINE_TABLE = "yellow_trips_rejected"
+
+
 def rejected_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine(_raw(spark, data_dir))
+    """Publish the quarantine of the raw month beside the clean table and read it back."""
+    publish_atomic(quarantine(_raw(spark, data_dir)), QUARANTINE_TABLE)
+    return read_table(spark, QUARANTINE_TABLE)
 
 
 def duplicate_trip_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
