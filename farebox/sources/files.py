@@ -72,8 +72,12 @@ def with_row_position(df: DataFrame, name: str = "row_position", files: DataFram
     of input files is within ``MAX_BROADCAST_FILES`` and shuffled otherwise.
     """
     files = df if files is None else files
+    n_files = len(files.inputFiles())
+    if n_files == 1:
+        # One file: its row index is already the position; no counting pass.
+        return df.withColumn(name, F.col(ROW_INDEX))
     offsets = file_offsets(files)
-    if len(files.inputFiles()) <= MAX_BROADCAST_FILES:
+    if n_files <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     return df.join(offsets, FILE_PATH).withColumn(name, F.col("_file_offset") + F.col(ROW_INDEX)).drop("_file_offset")
 

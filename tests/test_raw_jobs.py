@@ -168,3 +168,18 @@ def test_missing_column_is_named(spark, scratch_dir, sf001):
     report = {r.column_name: (r.present, r.usable) for r in raw.raw_schema_report(spark, spark.read.parquet(path).schema).collect()}
     assert report["tip_amount"] == (False, False) and report["fare_amount"] == (True, True)
     assert pa is not None
+
+
+def test_positions_run_across_files(spark, scratch_dir, sf001):
+    table = pq.read_table(os.path.join(sf001, "yellow_trip_raw.parquet"))
+    folder = os.path.join(scratch_dir, "parts")
+    os.makedirs(folder)
+    step = math.ceil(table.num_rows / 3)
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
+    whole = raw.quarantine(raw.read_raw(spark, os.path.join(sf001, "yellow_trip_raw.parquet")))
+    split = raw.quarantine(raw.read_raw(spark, folder))
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+    assert [r.row_position for r in raw.preview_rows(raw.with_row_position(raw.read_raw(spark, folder))).collect()] == [
+        0, 1, 2, 3, 4, table.num_rows - 5, table.num_rows - 4, table.num_rows - 3, table.num_rows - 2, table.num_rows - 1
+    ]
