@@ -137,6 +137,35 @@ def approx_top_pickup_zones(raw: DataFrame, k: int = 10, counters: int = 2000) -
     return top_k(est, "estimated_count", ["PULocationID"], k)
 
 
+def flag_class(c: str = "store_and_fwd_flag"):
+    """Class of a raw store-and-forward flag: Y, N, padded, lower_case, empty, corrupt or missing."""
+    v = F.col(c)
+    t = F.trim(v)
+    return (
+        F.when(v.isNull(), F.lit("missing"))
+        .when(v.isin("Y", "N"), v)
+        .when(t == "", F.lit("empty"))
+        .when(t.isin("Y", "N"), F.lit("padded"))
+        .when(F.upper(t).isin("Y", "N"), F.lit("lower_case"))
+        .otherwise(F.lit("corrupt"))
+    )
+
+
+def store_and_fwd_flag_quality(raw: DataFrame) -> DataFrame:
+    """Raw rows per flag class, the value each class reads as, and the longest raw value.
+
+    ``reads_as`` is the flag after trimming and upper-casing when that gives
+    Y or N, else NULL -- what a cleaning of this column would keep.
+    """
+    t = F.upper(F.trim(F.col("store_and_fwd_flag")))
+    reads_as = F.when(t.isin("Y", "N"), t)
+    return (
+        raw.groupBy(flag_class().alias("flag_class"), reads_as.alias("reads_as"))
+        .agg(F.count(F.lit(1)).alias("raw_rows"), F.max(F.length("store_and_fwd_flag")).alias("max_length"))
+        .orderBy(F.desc("raw_rows"), "flag_class", F.asc_nulls_last("reads_as"))
+    )
+
+
 # --- entry points: (spark, data_dir) -> DataFrame ------------------------------------
 
 
@@ -173,6 +202,10 @@ def pickup_month_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pickup_month_counts(_raw(spark, data_dir))
 
 
+def store_and_fwd_flag_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_and_fwd_flag_quality(_raw(spark, data_dir))
+
+
 def table_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_shape(_raw(spark, data_dir))
 
@@ -221,3 +254,17 @@ def hourly_fare_tip_by_month_job(spark: SparkSession, data_dir: str) -> DataFram
     stored = read_stored(spark, data_dir).select([F.col(f.name).cast(f.dataType) for f in STORED_SCHEMA.fields])
     both = stored.unionByName(clean_trips_job(spark, data_dir))
     return hourly_fare_tip_by_month(both)
+
+
+STORE_AND_FWD_FLAG_QUALITY_SQL = """
+WITH f AS (
+  SELECT store_and_fwd_flag AS v, upper(trim(store_and_fwd_flag)) AS t FROM yellow_trip_raw
+)
+SELECT CASE WHEN v IS NULL THEN 'missing' WHEN v IN ('Y', 'N') THEN v WHEN trim(v) = '' THEN 'empty'
+            WHEN trim(v) IN ('Y', 'N') THEN 'padded' WHEN t IN ('Y', 'N') THEN 'lower_case' ELSE 'corrupt' END AS flag_class,
+       CASE WHEN t IN ('Y', 'N') THEN t END AS reads_as,
+       count(*) AS raw_rows, CAST(max(length(v)) AS INTEGER) AS max_length
+FROM f
+GROUP BY 1, 2
+ORDER BY raw_rows DESC, flag_class, reads_as NULLS LAST
+"""

@@ -260,6 +260,34 @@ def borough_flow_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def airport_trip_summary(trips: DataFrame, zones: DataFrame, service_zone: str = "Airfields") -> DataFrame:
+    """Per airfield zone: trips starting and ending there, with their exact mean fares.
+
+    Trips are aggregated per pickup zone and per dropoff zone first (map-side
+    combined), so only zone-sized rows meet the lookup.
+    """
+    air = lookup_join(
+        zones.filter(F.col("service_zone") == service_zone).select(
+            F.col("LocationID").cast("int").alias("zone_id"), F.col("Zone").alias("zone_name")
+        )
+    )
+    starts = average_by(
+        trips, [F.col("pu_location_id").cast("int").alias("zone_id")], {"average_fare_from": "fare_amount"}, "pickups"
+    )
+    ends = average_by(
+        trips, [F.col("do_location_id").cast("int").alias("zone_id")], {"average_fare_to": "fare_amount"}, "dropoffs"
+    )
+    out = air.join(starts, "zone_id", "left").join(ends, "zone_id", "left")
+    return out.select(
+        "zone_id",
+        "zone_name",
+        F.coalesce("pickups", F.lit(0)).cast("long").alias("pickups"),
+        "average_fare_from",
+        F.coalesce("dropoffs", F.lit(0)).cast("long").alias("dropoffs"),
+        "average_fare_to",
+    ).orderBy("zone_id")
+
+
 # --- profiles and checks ------------------------------------------------------------
 
 STORED_MEASURES = ["passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount"]
@@ -404,6 +432,10 @@ def approx_hourly_fare_median_job(spark: SparkSession, data_dir: str) -> DataFra
     return approx_hourly_fare_median(read_stored(spark, data_dir))
 
 
+def airport_trip_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airport_trip_summary(read_stored(spark, data_dir), read_zones(spark, data_dir))
+
+
 def validate_stored_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_stored_trips(read_stored(spark, data_dir))
 
@@ -572,3 +604,15 @@ UNION ALL SELECT 'bad_interval', bad_interval, checked_rows FROM c
 UNION ALL SELECT 'null_payment_type', null_payment_type, checked_rows FROM c
 UNION ALL SELECT 'null_passenger_count', null_passenger_count, checked_rows FROM c
 """
+
+AIRPORT_TRIP_SUMMARY_SQL = f"""
+WITH a AS (SELECT CAST(LocationID AS INTEGER) AS zone_id, Zone AS zone_name FROM taxi_zones WHERE service_zone = 'Airfields'),
+s AS (SELECT pu_location_id AS zone_id, count(*) AS pickups, {duck_rounded_mean('fare_amount')} AS average_fare_from
+      FROM stored_trips GROUP BY 1),
+e AS (SELECT do_location_id AS zone_id, count(*) AS dropoffs, {duck_rounded_mean('fare_amount')} AS average_fare_to
+      FROM stored_trips GROUP BY 1)
+SELECT a.zone_id, a.zone_name, coalesce(s.pickups, 0) AS pickups, s.average_fare_from,
+       coalesce(e.dropoffs, 0) AS dropoffs, e.average_fare_to
+FROM a LEFT JOIN s ON s.zone_id = a.zone_id LEFT JOIN e ON e.zone_id = a.zone_id
+ORDER BY a.zone_id
+"""

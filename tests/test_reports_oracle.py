@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from farebox.plans import reports
+from farebox.plans import raw, reports
 
 CASES = [
     ("top_pickup_zones", reports.top_pickup_zones_job, reports.TOP_PICKUP_ZONES_SQL),
@@ -25,6 +25,8 @@ CASES = [
     ("borough_flow_counts", reports.borough_flow_counts_job, reports.BOROUGH_FLOW_COUNTS_SQL),
     ("profile_stored_trips", reports.profile_stored_trips_job, reports.PROFILE_STORED_TRIPS_SQL),
     ("validate_stored_trips", reports.validate_stored_trips_job, reports.VALIDATE_STORED_TRIPS_SQL),
+    ("airport_trip_summary", reports.airport_trip_summary_job, reports.AIRPORT_TRIP_SUMMARY_SQL),
+    ("store_and_fwd_flag_quality", raw.store_and_fwd_flag_quality_job, raw.STORE_AND_FWD_FLAG_QUALITY_SQL),
 ]
 
 
