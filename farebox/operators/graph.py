@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.session import shared_dir
+
 MAX_BROADCAST_NODES = 5_000_000
 
 
@@ -53,6 +55,7 @@ def stationary_ranks(
     evenly over all nodes.  Stops when one step changes the ranks by less
     than ``tol`` in L1 norm; ranks sum to 1.
     """
+    shared_dir(edges.sparkSession)  # checkpoint() below needs the shared folder
     nodes = nodes.select("node").distinct().cache()
     n = nodes.count()
     if n == 0:
