@@ -17,6 +17,11 @@ interpolation between the order statistics at zero-based ranks
 
 No task ever holds more than its slice of distinct values, however many
 values a group has.
+
+When a first, cheap pass (HyperLogLog distinct counts per group) shows every
+group has at most ``SINGLE_TASK_DISTINCT_LIMIT`` distinct values, Spark's own
+exact ``percentile`` is used instead: its value -> count map then has a
+proven small size, and the job needs far fewer stages.
 """
 
 from __future__ import annotations
@@ -30,13 +35,33 @@ from pyspark.sql import functions as F
 # are fewer values.
 MAX_SLICES = 1024
 
+# Groups with at most this many distinct values (a few megabytes of counts)
+# are finished in one task by Spark's exact percentile.
+SINGLE_TASK_DISTINCT_LIMIT = 200_000
+
 
-def exact_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[float], slices: int | None = None) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame,
+    group: str,
+    value: str,
+    qs: Sequence[float],
+    slices: int | None = None,
+    single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT,
+) -> DataFrame:
     """Per group, the exact linearly interpolated quantiles ``qs`` of ``value``.
 
     NULL values are ignored.  Returns (group, quantiles) with ``quantiles``
     an array aligned with ``qs``; groups without values are absent.
     """
+    present = df.filter(F.col(value).isNotNull())
+    widest = present.groupBy(group).agg(F.approx_count_distinct(value, 0.05).alias("ndv")).agg(F.max("ndv")).first()[0]
+    # 1.2 covers the sketch's error with a wide margin at rsd 0.05.
+    if widest is not None and widest * 1.2 <= single_task_limit:
+        return present.groupBy(group).agg(F.percentile(F.col(value), [float(q) for q in qs]).alias("quantiles"))
+    return _range_quantiles(df, group, value, qs, slices)
+
+
+def _range_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[float], slices: int | None) -> DataFrame:
     spark = df.sparkSession
     if slices is None:
         slices = min(MAX_SLICES, max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))

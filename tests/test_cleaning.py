@@ -139,8 +139,8 @@ def test_exact_quantiles_match_numpy_across_slices(spark):
     rows += [("c", 7.0), ("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    for slices in (1, 3, 16):
-        got = {r.g: r.quantiles for r in exact_quantiles(df, "g", "v", qs, slices=slices).collect()}
+    for slices, limit in ((1, 0), (3, 0), (16, 0), (None, 10**6)):
+        got = {r.g: r.quantiles for r in exact_quantiles(df, "g", "v", qs, slices=slices, single_task_limit=limit).collect()}
         for g in "abc":
             vals = np.array([v for k, v in rows if k == g and v is not None])
             assert np.allclose(got[g], np.quantile(vals, qs), rtol=0, atol=1e-12)
