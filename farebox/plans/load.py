@@ -55,8 +55,8 @@ def load_cleaned(spark: SparkSession, raw_paths: str | Iterable[str]) -> tuple[D
     require_raw_columns(raw.schema)
     seen_raw = Observation("raw_rows")
     seen_clean = Observation("clean_rows")
-    raw = raw.observe(seen_raw, F.count(F.lit(1)).alias("rows"))
-    cleaned = clean_trips(raw).observe(seen_clean, F.count(F.lit(1)).alias("rows"))
+    raw = with_row_position(raw).observe(seen_raw, F.count(F.lit(1)).alias("rows"))
+    cleaned = clean_trips(raw, order_by=["row_position"]).observe(seen_clean, F.count(F.lit(1)).alias("rows"))
     return cleaned, seen_raw, seen_clean
 
 

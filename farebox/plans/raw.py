@@ -27,7 +27,6 @@ from farebox.plans import RAW_TABLE, read_stored, table_path
 from farebox.plans.reports import hourly_fare_tip, hourly_fare_tip_by_month, payment_type_breakdown, top_pickup_zones
 from farebox.schema import RAW_KEY, STORED_SCHEMA
 from farebox.sources.files import (
-    POSITION_COLUMNS,
     data_columns,
     raw_schema_report,
     require_raw_columns,
@@ -61,13 +60,13 @@ def cleaned_from_files(spark: SparkSession, paths: str | Iterable[str]) -> DataF
     """Validate the raw schema (failing before any work), then clean."""
     raw = read_raw(spark, paths)
     require_raw_columns(raw.schema)
-    return clean_trips(raw)
+    return clean_trips(with_row_position(raw), order_by=["row_position"])
 
 
 def dedup_raw(raw: DataFrame) -> DataFrame:
     """First raw row per (VendorID, pickup) in file order, all raw columns unchanged."""
     cols = data_columns(raw)
-    return dedup_keep_first(raw, RAW_KEY, POSITION_COLUMNS).select(cols)
+    return dedup_keep_first(with_row_position(raw), RAW_KEY, ["row_position"]).select(cols)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ import os
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -167,7 +166,6 @@ def test_missing_column_is_named(spark, scratch_dir, sf001):
         raw.cleaned_from_files(spark, path)
     report = {r.column_name: (r.present, r.usable) for r in raw.raw_schema_report(spark, spark.read.parquet(path).schema).collect()}
     assert report["tip_amount"] == (False, False) and report["fare_amount"] == (True, True)
-    assert pa is not None
 
 
 def test_positions_run_across_files(spark, scratch_dir, sf001):
