@@ -9,6 +9,10 @@ by at most ``split_rows / (counters + 1)``; adding the split summaries with
 an ordinary (map-side combined) aggregate keeps every estimate within
 ``N / (counters + 1)`` below the true count, for any number of keys.  Only
 ``counters`` rows per task are shuffled, however large or skewed the input.
+
+A first pass counts distinct keys with HyperLogLog; when they fit in the
+counter budget, Spark's exact hash aggregate is used instead (bounded by the
+same budget, and JVM-side).
 """
 
 from __future__ import annotations
@@ -52,6 +56,11 @@ def heavy_hitters(df: DataFrame, column: str, counters: int = 2000) -> DataFrame
     ``rows / (counters + 1)``.  Values with a true count above that bound are
     always present.
     """
+    ndv = df.agg(F.approx_count_distinct(column, 0.05)).first()[0]
+    if ndv is not None and (ndv + 1) * 1.2 <= counters:
+        # Few distinct keys (NULL included): an exact map-side combined count
+        # is already within the memory budget, and its estimates are exact.
+        return df.groupBy(column).agg(F.count(F.lit(1)).alias("estimated_count"))
     key_type = df.schema[column].dataType
     out_schema = T.StructType([T.StructField("key", key_type), T.StructField("count", T.LongType())])
     summaries = df.select(column).mapInPandas(

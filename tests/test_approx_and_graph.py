@@ -98,3 +98,15 @@ def test_zone_flow_rank_on_stored_trips(spark, sf001):
     assert set(got) == set(nodes)
     for k in nodes:
         assert abs(got[k] - want[k]) <= 1e-6 * want[k]
+
+
+def test_heavy_hitters_sketch_path_matches_bound_on_raw_zones(spark, sf01):
+    df = spark.read.parquet(os.path.join(sf01, "yellow_trip_raw.parquet")).select("PULocationID")
+    n = df.count()
+    est = {r.PULocationID: r.estimated_count for r in heavy_hitters(df, "PULocationID", counters=20).collect()}
+    exact = {r.PULocationID: r["count"] for r in df.groupBy("PULocationID").count().collect()}
+    for k, v in est.items():
+        assert v <= exact[k] and exact[k] - v <= n / 21
+    for k, v in exact.items():
+        if v > n / 21:
+            assert k in est
