@@ -31,6 +31,7 @@ from farebox.plans import RAW_TABLE, STORED_TABLE, table_path
 from farebox.plans.raw import QUARANTINE_TABLE, REJECT_COLUMNS, read_raw
 from farebox.schema import STORED_SCHEMA
 from farebox.sources.files import require_raw_columns, with_row_position
+from farebox.sources.jdbc import write_jdbc_replace
 from farebox.sources.tables import append_atomic, publish_atomic, publish_existing, read_table
 
 log = logging.getLogger("farebox.load")
@@ -111,6 +112,28 @@ def append_trips(spark: SparkSession, raw_paths: str | Iterable[str], table: str
     return LoadResult(table, part, seen_raw.get["rows"], seen_clean.get["rows"])
 
 
+def ingest_trips_jdbc(
+    spark: SparkSession,
+    raw_paths: str | Iterable[str],
+    url: str,
+    user: str,
+    password: str,
+    table: str = "yellow_trips",
+    driver: str | None = None,
+) -> LoadResult:
+    """Load the cleaned raw files into a database table, replacing it in one transaction.
+
+    The raw schema is checked before any connection is opened.  Rows are
+    written in parallel to a staging table with the declared column types
+    (INTEGER, TIMESTAMP without time zone, DOUBLE PRECISION); the target is
+    swapped in by one transaction, so a failure anywhere leaves the previous
+    table and its rows intact.  Credentials are arguments only.
+    """
+    cleaned, seen_raw, seen_clean = load_cleaned(spark, raw_paths)
+    write_jdbc_replace(cleaned, url, table, user, password, driver)
+    return LoadResult(table, table, seen_raw.get["rows"], seen_clean.get["rows"])
+
+
 # --- entry points: (spark, data_dir) -> DataFrame ------------------------------------
 
 LOAD_TABLE = "yellow_trips"
