@@ -9,9 +9,16 @@ The load applies them in a fixed order, and the order matters:
 4. narrow the payment type to INT, failing on NULL or out-of-range codes;
 5. store a missing passenger count as -1 and round fractional counts.
 
-Rules 2-5 are narrow (no shuffle).  Rule 1 is a keep-first window: Spark
-plans it as a partial ``WindowGroupLimit`` before the shuffle and a final one
-after it, so a hot key is cut to one row per input split before it moves.
+Rules 2-5 are narrow (no shuffle).  Rule 1 has two plans:
+
+* with a unique long position (files read by ``scan_parquet`` and
+  ``with_row_position``), the first position per key is a map-side combined
+  hash aggregate over three narrow columns, and rows are kept by a hash
+  semi-join on the position.  No whole row is sorted, the join key cannot be
+  skewed, and Spark drops rows failing rules 2-3 before the wide shuffle;
+* with any other order (``dedup_keep_first``), a keep-first window that Spark
+  plans as a partial ``WindowGroupLimit`` before the shuffle and a final one
+  after it, so a hot key is cut to one row per input split before it moves.
 """
 
 from __future__ import annotations
@@ -167,6 +174,37 @@ def clean_trips(
     return to_stored_columns(valid, payment_on_null)
 
 
+def first_positions(df: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), position: str = "row_position") -> DataFrame:
+    """The position of each key's first row: a narrow hash aggregate, combined map-side."""
+    return df.groupBy(*keys).agg(F.min(position).alias(position)).select(position)
+
+
+def keep_first_by_position(df: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), position: str = "row_position") -> DataFrame:
+    """Keep-first dedup by a unique long ``position``, without sorting whole rows.
+
+    The first position per key comes from :func:`first_positions`; rows are
+    then kept by a semi-join on the position.  The join key is unique per
+    row, so it spreads evenly however hot a key is, and it is hashed rather
+    than sorted.  Filters applied to the result are pushed below the join by
+    Spark, so rows that fail them are dropped before the wide shuffle --
+    while the first positions are still taken over *all* rows.
+    """
+    firsts = first_positions(df, keys, position).hint("shuffle_hash")
+    return df.join(firsts, position, "left_semi")
+
+
+def clean_trips_by_position(
+    raw: DataFrame,
+    position: str = "row_position",
+    keys: Sequence[str] = tuple(RAW_KEY),
+    payment_on_null: str | int = "error",
+) -> DataFrame:
+    """:func:`clean_trips` for rows with a unique long file position (see ``with_row_position``)."""
+    first = keep_first_by_position(raw, keys, position)
+    valid = first.filter(fare_ok("fare_amount") & interval_ok("tpep_pickup_datetime", "tpep_dropoff_datetime"))
+    return to_stored_columns(valid, payment_on_null)
+
+
 def reject_reason(is_first: Column) -> Column:
     """First failed rule in cleaning order, NULL for a row the cleaning keeps."""
     return (
@@ -184,7 +222,7 @@ def label_first_rows(raw: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), posit
     position itself.  The position is unique per row, so that join spreads
     evenly however skewed the keys are.
     """
-    firsts = raw.groupBy(*keys).agg(F.min(position).alias(position)).select(position, F.lit(True).alias("_is_first"))
+    firsts = first_positions(raw, keys, position).select(position, F.lit(True).alias("_is_first"))
     return raw.join(firsts, position, "left").withColumn("_is_first", F.coalesce("_is_first", F.lit(False)))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
-from farebox.operators.cleaning import clean_trips, label_first_rows, reject_reason, to_stored_columns
+from farebox.operators.cleaning import clean_trips_by_position, label_first_rows, reject_reason, to_stored_columns
 from farebox.plans import RAW_TABLE, STORED_TABLE, table_path
 from farebox.plans.raw import QUARANTINE_TABLE, REJECT_COLUMNS, read_raw
 from farebox.schema import STORED_SCHEMA
@@ -57,7 +57,7 @@ def load_cleaned(spark: SparkSession, raw_paths: str | Iterable[str]) -> tuple[D
     seen_raw = Observation("raw_rows")
     seen_clean = Observation("clean_rows")
     raw = with_row_position(raw).observe(seen_raw, F.count(F.lit(1)).alias("rows"))
-    cleaned = clean_trips(raw, order_by=["row_position"]).observe(seen_clean, F.count(F.lit(1)).alias("rows"))
+    cleaned = clean_trips_by_position(raw).observe(seen_clean, F.count(F.lit(1)).alias("rows"))
     return cleaned, seen_raw, seen_clean
 
 

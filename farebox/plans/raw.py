@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.cleaning import (
-    clean_trips,
+    clean_trips_by_position,
     cleaning_counts,
-    dedup_keep_first,
     fare_ok,
     interval_ok,
+    keep_first_by_position,
     rejected_rows,
 )
 from farebox.operators.profiling import null_counts, preview_rows, profile_numeric, table_shape
@@ -60,13 +60,13 @@ def cleaned_from_files(spark: SparkSession, paths: str | Iterable[str]) -> DataF
     """Validate the raw schema (failing before any work), then clean."""
     raw = read_raw(spark, paths)
     require_raw_columns(raw.schema)
-    return clean_trips(with_row_position(raw), order_by=["row_position"])
+    return clean_trips_by_position(with_row_position(raw))
 
 
 def dedup_raw(raw: DataFrame) -> DataFrame:
     """First raw row per (VendorID, pickup) in file order, all raw columns unchanged."""
     cols = data_columns(raw)
-    return dedup_keep_first(with_row_position(raw), RAW_KEY, ["row_position"]).select(cols)
+    return keep_first_by_position(with_row_position(raw)).select(cols)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

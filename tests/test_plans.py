@@ -9,13 +9,26 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_dedup_is_one_exchange_with_partial_limit(spark, sf001):
-    p = plan_of(raw.clean_trips_job(spark, sf001))
+def test_window_dedup_is_one_exchange_with_partial_limit(spark):
+    from farebox.operators.cleaning import clean_trips
+    from tests.edge_rows import edge_frame
+
+    p = plan_of(clean_trips(edge_frame(spark), order_by=["row_id"]))
     assert p.count("Exchange hashpartitioning") == 1
     assert "WindowGroupLimit" in p and "Partial" in p
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
+def test_file_dedup_hashes_positions_and_filters_before_the_wide_shuffle(spark, sf001):
+    p = plan_of(raw.clean_trips_job(spark, sf001))
+    assert "LeftSemi" in p and "partial_min" in p
+    assert "Sort " not in p and "SortMergeJoin" not in p
+    assert "Python" not in p
+    # the wide side is filtered by the fare and interval rules before its exchange
+    wide = p[p.index("LeftSemi"):]
+    assert wide.index("Filter") < wide.index("FileScan")
+
+
 def test_top_ten_is_take_ordered(spark, sf001):
     p = plan_of(reports.top_pickup_zones_job(spark, sf001))
     assert "TakeOrderedAndProject" in p
