@@ -218,12 +218,12 @@ def label_first_rows(raw: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), posit
     """Add ``_is_first``: is this row the first of its key in file order?
 
     The first position of each key is found with a hash aggregate (combined
-    map-side, so a hot key costs one row per split), then joined back on the
-    position itself.  The position is unique per row, so that join spreads
-    evenly however skewed the keys are.
+    map-side, so a hot key costs one row per split), then hash-joined back on
+    the position itself.  The position is unique per row, so that join
+    spreads evenly however skewed the keys are, and no whole row is sorted.
     """
     firsts = first_positions(raw, keys, position).select(position, F.lit(True).alias("_is_first"))
-    return raw.join(firsts, position, "left").withColumn("_is_first", F.coalesce("_is_first", F.lit(False)))
+    return raw.join(firsts.hint("shuffle_hash"), position, "left").withColumn("_is_first", F.coalesce("_is_first", F.lit(False)))
 
 
 def rejected_rows(raw: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), position: str = "row_position") -> DataFrame:
