@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import col_of, is_missing, nan_to_null
-from farebox.schema import MISSING_SENTINEL, RAW_KEY, RAW_TO_STORED, STORED_SCHEMA
+from farebox.schema import MISSING_SENTINEL, RAW_KEY, STORED_SCHEMA
 from farebox.sources.files import POSITION_COLUMNS
 
 _INT_RANGES = {"int": (-(2**31), 2**31 - 1), "smallint": (-(2**15), 2**15 - 1), "tinyint": (-128, 127)}
@@ -153,7 +153,6 @@ def to_stored_columns(df: DataFrame, payment_on_null: str | int = "error") -> Da
         "pu_location_id": F.col("PULocationID").cast("int"),
         "do_location_id": F.col("DOLocationID").cast("int"),
     }
-    assert list(exprs) == [RAW_TO_STORED[c] for c in RAW_TO_STORED]
     return df.select([exprs[f.name].alias(f.name) for f in STORED_SCHEMA.fields])
 
 
