@@ -52,3 +52,4 @@ def test_clusters_and_forecast_cover_every_zone(spark, sf001):
     rows = fc.collect()
     assert len(rows) % 24 == 0 and all(r.predicted_trips >= 0 for r in rows)
     assert len({r.forecast_hour.date() for r in rows}) == 1
+    assert all(r.pu_location_id is not None for r in rows)
