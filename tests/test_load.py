@@ -66,3 +66,25 @@ def test_load_with_quarantine_splits_every_raw_row(spark, sf001):
     assert rejected.exceptAll(want).count() == 0 and want.exceptAll(rejected).count() == 0
     assert result.raw_rows == pq.read_metadata(raw_path(sf001)).num_rows
     assert result.clean_rows + rejected.count() == result.raw_rows
+
+
+def test_command_line_load_reports_failure_with_status(spark, sf001, scratch_dir):
+    from farebox.plans.load import main
+
+    assert main(["--raw", raw_path(sf001), "--table", "t_cli"]) == 0
+    before = read_table(spark, "t_cli").count()
+    bad = os.path.join(scratch_dir, "bad.parquet")
+    pq.write_table(pq.read_table(raw_path(sf001)).drop(["fare_amount"]), bad)
+    assert main(["--raw", bad, "--table", "t_cli"]) == 1
+    assert read_table(spark, "t_cli").count() == before
+
+
+def test_command_line_stream_once(spark, sf001, scratch_dir):
+    from farebox.streaming.trips import main, read_clean
+
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    args = ["--source", os.path.join(sf001, "yellow_trip_raw*.parquet"), "--out", out, "--checkpoint", ck,
+            "--outputs", "clean", "--once"]
+    assert main(args) == 0
+    assert main(args) == 0  # a rerun with the same checkpoint adds nothing
+    assert read_clean(spark, out).count() == raw.clean_trips_job(spark, sf001).count()
