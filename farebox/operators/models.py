@@ -22,9 +22,8 @@ from farebox.functions import day_of_week, hour_of_day, nan_to_null
 
 
 def duration_seconds() -> Column:
-    return F.unix_timestamp(F.col("dropoff_datetime").cast("timestamp")) - F.unix_timestamp(
-        F.col("pickup_datetime").cast("timestamp")
-    )
+    """Dropoff minus pickup in seconds, on wall-clock values (no zone, so no DST jumps)."""
+    return F.expr("timestampdiff(SECOND, pickup_datetime, dropoff_datetime)")
 
 
 def _filled(c: Column) -> Column:

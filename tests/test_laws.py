@@ -86,3 +86,25 @@ def test_cleaning_matches_a_row_by_row_model(spark, rows):
     assert got == brute_clean(rows)
     again = clean_trips(edge_frame(spark, data).repartition(3), order_by=["row_id"])
     assert again.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(again).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from farebox.plans.analytics import zone_demand_forecast
+
+    stored = spark.read.parquet(f"{sf001}/stored_trips.parquet")
+
+    def run():
+        return (
+            [tuple(r) for r in reports.hourly_fare_tip(stored).collect()],
+            [tuple(r) for r in reports.top_pickup_zones(stored).collect()],
+            [tuple(r) for r in reports.daily_trip_summary(stored).collect()],
+            [tuple(r) for r in raw.cleaning_row_counts_job(spark, sf001).collect()],
+            [tuple(r) for r in zone_demand_forecast(stored).collect()],
+        )
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
