@@ -27,14 +27,22 @@ from farebox.session import shared_dir
 
 MAX_BROADCAST_NODES = 5_000_000
 
+# Edges per partition of the edge list; a small graph is iterated in one task.
+EDGES_PER_PARTITION = 2_000_000
 
-def _step(moves: DataFrame, nodes: DataFrame, ranks: DataFrame, n: int, damping: float, small: bool) -> DataFrame:
+
+def _step(
+    moves: DataFrame, nodes: DataFrame, ranks: DataFrame, n: int, damping: float, small: bool, parts: int
+) -> DataFrame:
     r = F.broadcast(ranks) if small else ranks
     contrib = (
         moves.join(r.select(F.col("node").alias("src"), "rank"), "src")
+        .repartition(parts, "dst")
         .groupBy(F.col("dst").alias("node"))
         .agg((F.lit(damping) * F.sum(F.col("p") * F.col("rank"))).alias("_x"))
     )
+    if small:
+        contrib = F.broadcast(contrib)
     x = nodes.join(contrib, "node", "left").select("node", F.coalesce("_x", F.lit(0.0)).alias("_x"))
     missing = F.lit(1.0) - F.sum("_x").over(Window.partitionBy())
     return x.select("node", (F.col("_x") + missing / F.lit(float(n))).alias("rank"))
@@ -69,13 +77,16 @@ def stationary_ranks(
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
         .checkpoint()
     )
+    parts = max(1, -(-moves.count() // EDGES_PER_PARTITION))
+    moves = moves.repartition(parts).checkpoint()
+    nodes = nodes.repartition(parts)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     done = 0
     while done < max_iter:
         previous = ranks
         for _ in range(steps_per_check - 1):
-            previous = _step(moves, nodes, previous, n, damping, small)
-        current = _step(moves, nodes, previous, n, damping, small)
+            previous = _step(moves, nodes, previous, n, damping, small, parts)
+        current = _step(moves, nodes, previous, n, damping, small, parts)
         # Both vectors come from one lineage; checkpoint them together.
         both = (
             current.join(previous.withColumnRenamed("rank", "_prev"), "node")
