@@ -73,3 +73,24 @@ def test_anomaly_flags_follow_their_limits(spark, sf01):
     assert flags.loc[fast, "distance_flag"].all()
     assert (flags["anomaly_reason"].notna() == (flags["fare_flag"] | flags["distance_flag"])).all()
     assert pd.api.types.is_bool_dtype(flags["fare_flag"])
+
+
+def test_forecast_beats_naive_baselines_on_a_held_out_day(spark, sf01):
+    stored = spark.read.parquet(os.path.join(sf01, "stored_trips.parquet"))
+    daily = stored.groupBy(F.to_date("pickup_datetime").alias("d")).count().toPandas().dropna()
+    last = daily.loc[daily["count"] >= daily["count"].median() / 2, "d"].max()
+    fc = analytics.zone_demand_forecast(stored.filter(F.to_date("pickup_datetime") < F.lit(last))).toPandas()
+    assert set(fc["forecast_hour"].dt.date) == {last}
+    fc["h"] = fc["forecast_hour"].dt.hour
+
+    def counts(day):
+        rows = stored.filter((F.to_date("pickup_datetime") == F.lit(day)) & F.col("pu_location_id").isNotNull())
+        return rows.groupBy("pu_location_id", F.hour("pickup_datetime").alias("h")).count().toPandas()
+
+    actual = counts(last).rename(columns={"count": "actual"})
+    before = counts(last - dt.timedelta(days=1)).rename(columns={"count": "before"})
+    m = fc.merge(actual, on=["pu_location_id", "h"], how="outer").merge(before, on=["pu_location_id", "h"], how="left")
+    m = m.fillna({"predicted_trips": 0.0, "actual": 0, "before": 0})
+    mse = ((m["predicted_trips"] - m["actual"]) ** 2).mean()
+    assert mse < (m["actual"] ** 2).mean()
+    assert mse < ((m["before"] - m["actual"]) ** 2).mean()
