@@ -94,3 +94,18 @@ def test_forecast_beats_naive_baselines_on_a_held_out_day(spark, sf01):
     mse = ((m["predicted_trips"] - m["actual"]) ** 2).mean()
     assert mse < (m["actual"] ** 2).mean()
     assert mse < ((m["before"] - m["actual"]) ** 2).mean()
+
+
+def test_clusters_group_similar_hourly_profiles(spark, sf01):
+    stored = spark.read.parquet(os.path.join(sf01, "stored_trips.parquet"))
+    clusters = analytics.zone_demand_clusters(stored).toPandas().set_index("pu_location_id")["cluster"]
+    pdf = stored.select("pu_location_id", "pickup_datetime").toPandas().dropna()
+    counts = pd.crosstab(pdf["pu_location_id"].astype(int), pdf["pickup_datetime"].dt.hour).reindex(columns=range(24), fill_value=0)
+    shares = counts.div(counts.sum(axis=1), axis=0).loc[clusters.index]
+
+    def spread(labels):
+        return sum(((g - g.mean()) ** 2).to_numpy().sum() for _, g in shares.groupby(labels.to_numpy()))
+
+    rng = np.random.default_rng(3)
+    shuffled = [spread(pd.Series(rng.permutation(clusters.to_numpy()), index=clusters.index)) for _ in range(5)]
+    assert spread(clusters) < 0.9 * min(shuffled)
