@@ -33,6 +33,7 @@ from farebox.operators.relational import average_by, count_by, top_k
 from farebox.plans import read_stored, read_zones
 from farebox.plans.sql import (
     duck_payment_label,
+    duck_value,
     duck_rounded_mean,
     duck_rounded_sum,
     duck_weekday_morning,
@@ -288,6 +289,39 @@ def airport_trip_summary(trips: DataFrame, zones: DataFrame, service_zone: str =
     ).orderBy("zone_id")
 
 
+# Trips at or beyond this distance are left out of speed figures as implausible.
+SPEED_MAX_MILES = 100
+
+
+def hourly_trip_speed(trips: DataFrame) -> DataFrame:
+    """Per pickup hour: plausible trips, their total miles and hours, and miles per hour.
+
+    Plausible: positive duration and a distance from 0 to under 100 miles.
+    Totals are exact decimals; ``average_mph`` is total miles over total
+    hours (so long trips weigh more than in a mean of per-trip speeds),
+    rounded half away from zero to 2 places.
+    """
+    seconds = F.expr("timestampdiff(SECOND, pickup_datetime, dropoff_datetime)")
+    miles = decimal6("trip_distance")
+    ok = (seconds > 0) & (miles >= 0) & (miles < SPEED_MAX_MILES)
+    out = (
+        trips.filter(ok)
+        .groupBy(hour_of_day("pickup_datetime").alias("pickup_hours"))
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.sum(miles).alias("_miles"),
+            F.sum(seconds).cast("long").alias("_seconds"),
+        )
+    )
+    return out.select(
+        "pickup_hours",
+        "trip_count",
+        F.round("_miles", 2).cast("double").alias("total_miles"),
+        F.round(F.col("_seconds").cast("decimal(38,6)") / 3600, 2).cast("double").alias("total_hours"),
+        F.round(F.col("_miles") * 3600 / F.col("_seconds").cast("decimal(38,0)"), 2).cast("double").alias("average_mph"),
+    ).orderBy(F.asc_nulls_last("pickup_hours"))
+
+
 # --- profiles and checks ------------------------------------------------------------
 
 STORED_MEASURES = ["passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount"]
@@ -436,6 +470,10 @@ def airport_trip_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return airport_trip_summary(read_stored(spark, data_dir), read_zones(spark, data_dir))
 
 
+def hourly_trip_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_trip_speed(read_stored(spark, data_dir))
+
+
 def validate_stored_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_stored_trips(read_stored(spark, data_dir))
 
@@ -616,3 +654,20 @@ SELECT a.zone_id, a.zone_name, coalesce(s.pickups, 0) AS pickups, s.average_fare
 FROM a LEFT JOIN s ON s.zone_id = a.zone_id LEFT JOIN e ON e.zone_id = a.zone_id
 ORDER BY a.zone_id
 """
+
+HOURLY_TRIP_SPEED_SQL = f"""
+WITH t AS (
+  SELECT CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hours,
+         {duck_value('trip_distance')} AS miles,
+         CAST(date_diff('second', pickup_datetime, dropoff_datetime) AS BIGINT) AS seconds
+  FROM stored_trips
+)
+SELECT pickup_hours, count(*) AS trip_count,
+       CAST(round(sum(miles), 2) AS DOUBLE) AS total_miles,
+       CAST(round(CAST(sum(seconds) AS DECIMAL(38,6)) / 3600, 2) AS DOUBLE) AS total_hours,
+       CAST(round(sum(miles) * 3600 / CAST(sum(seconds) AS DECIMAL(38,0)), 2) AS DOUBLE) AS average_mph
+FROM t
+WHERE seconds > 0 AND miles >= 0 AND miles < 100
+GROUP BY 1
+ORDER BY 1
+"""

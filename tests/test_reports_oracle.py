@@ -27,6 +27,7 @@ CASES = [
     ("validate_stored_trips", reports.validate_stored_trips_job, reports.VALIDATE_STORED_TRIPS_SQL),
     ("airport_trip_summary", reports.airport_trip_summary_job, reports.AIRPORT_TRIP_SUMMARY_SQL),
     ("store_and_fwd_flag_quality", raw.store_and_fwd_flag_quality_job, raw.STORE_AND_FWD_FLAG_QUALITY_SQL),
+    ("hourly_trip_speed", reports.hourly_trip_speed_job, reports.HOURLY_TRIP_SPEED_SQL),
 ]
 
 
