@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from farebox.operators.cleaning import cleaning_counts, clean_trips, rejected_rows
+from farebox.operators.cleaning import cleaning_counts, clean_trips, clean_trips_by_position, rejected_rows
 from farebox.operators.sketches import heavy_hitters
 from farebox.plans.reports import top_pickup_zones
 from tests.edge_rows import SCHEMA
@@ -38,6 +38,9 @@ def test_hot_key_results_are_exact(spark):
     cold = n - n // 3
     # the hot key's first row (row 0) has a bad fare, so the whole key is gone
     assert clean_trips(df, order_by=["row_id"]).count() == cold
+    by_position = clean_trips_by_position(df, position="row_id")
+    assert by_position.count() == cold
+    assert by_position.exceptAll(clean_trips(df, order_by=["row_id"])).count() == 0
     assert tuple(cleaning_counts(df, position="row_id").first()) == (n, cold + 1, cold, cold)
     reasons = {r.reject_reason: r["count"] for r in rejected_rows(df, position="row_id").groupBy("reject_reason").count().collect()}
     assert reasons == {"duplicate_key": n // 3 - 1, "bad_fare": 1}
