@@ -80,7 +80,18 @@ def stationary_ranks(
     parts = max(1, -(-moves.count() // EDGES_PER_PARTITION))
     moves = moves.repartition(parts).checkpoint()
     nodes = nodes.repartition(parts)
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    # Start from each node's share of all incoming weight, smoothed by the
+    # teleport term: already close to the answer, so fewer steps are needed.
+    in_weight = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("_in"))
+    total = in_weight.agg(F.sum("_in")).first()[0] or 0.0
+    start = nodes.join(in_weight, "node", "left").select(
+        "node",
+        (
+            F.lit((1.0 - damping) / n)
+            + (F.lit(damping) * F.coalesce("_in", F.lit(0.0)) / F.lit(total) if total > 0 else F.lit(damping / n))
+        ).alias("rank"),
+    )
+    ranks = start.checkpoint()
     done = 0
     while done < max_iter:
         previous = ranks
