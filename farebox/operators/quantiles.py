@@ -54,13 +54,22 @@ def exact_quantiles(
     an array aligned with ``qs``; groups without values are absent.
     """
     present = df.filter(F.col(value).isNotNull())
-    widest = present.groupBy(group).agg(F.approx_count_distinct(value, 0.05).alias("ndv")).agg(F.max("ndv")).first()[0]
-    # 1.2 covers the sketch's error with a wide margin at rsd 0.05.
-    if widest is not None and widest * 1.2 <= single_task_limit:
+    if fits_one_task(df, group, value, single_task_limit):
         return present.groupBy(group).agg(F.percentile(F.col(value), [float(q) for q in qs]).alias("quantiles"))
     return _range_quantiles(df, group, value, qs, slices)
 
 
+def fits_one_task(df: DataFrame, group: str, value: str, limit: int = SINGLE_TASK_DISTINCT_LIMIT) -> bool:
+    """Whether every group has few enough distinct values for Spark's one-task ``percentile``.
+
+    One HyperLogLog pass; the factor 1.2 covers the sketch's error with a
+    wide margin at a relative standard deviation of 0.05.
+    """
+    present = df.filter(F.col(value).isNotNull())
+    widest = present.groupBy(group).agg(F.approx_count_distinct(value, 0.05).alias("ndv")).agg(F.max("ndv")).first()[0]
+    return widest is None or widest * 1.2 <= limit
+
+
 def _range_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[float], slices: int | None) -> DataFrame:
     spark = df.sparkSession
     if slices is None:
