@@ -132,45 +132,60 @@ def first_model(shares: np.ndarray, seed: int = 1) -> Model:
     return Model(np.full(STATES, 1 / STATES), 0.9 * np.eye(STATES) + 0.1 / STATES, emit / emit.sum(0))
 
 
-def forward(model: Model, classes: np.ndarray, first: np.ndarray, keep: bool = False) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
-    """Natural log likelihood of each sequence; with ``keep`` also the scaled states and scales.
+def by_time(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All sequences' first items, then their second ones and so on, and where each place starts.
 
-    Sequences are sorted by falling length, so that those still running lead.
+    Sequences are sorted by falling length, so those still running lead each place.
     """
     lengths = np.diff(first)
-    result = np.zeros(len(lengths))
-    states = np.zeros((len(classes), STATES), np.float32) if keep else None
-    scales = np.ones(len(classes), np.float32) if keep else None
     running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
-    for t, n in enumerate(running):
-        at = first[:n] + t
-        now = model.emit[classes[at]] * (model.start if t == 0 else now[:n] @ model.move)
-        scale = now.sum(1)
-        now /= scale[:, None]
-        result[:n] += np.log(scale)
-        if keep:
-            states[at], scales[at] = now, scale
-    return result, states, scales
+    bounds = np.concatenate([[0], np.cumsum(running)])
+    time = np.repeat(np.arange(len(running)), running)
+    return classes[first[np.arange(bounds[-1]) - bounds[time]] + time], bounds
+
+
+def forward(model: Model, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For items by time: the states given all so far, their scales, and the chances to emit each item.
+
+    A sequence's likelihood is the product of its scales.
+    """
+    emitted = model.emit[classes]
+    states, scales = np.empty_like(emitted), np.empty(len(emitted), emitted.dtype)
+    now = None
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        now = emitted[a:b] * (model.start if now is None else now[: b - a] @ model.move)
+        scale = scales[a:b] = now.sum(1)
+        now = np.divide(now, scale[:, None], out=states[a:b])
+    return states, scales, emitted
+
+
+def likelihoods(model: Model, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Natural log likelihood of each sequence, longest first."""
+    classes, bounds = by_time(classes, first)
+    logs = np.log(forward(model, classes, bounds)[1])
+    result = np.zeros(len(first) - 1)
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        result[: b - a] += logs[a:b]
+    return result
 
 
 def expected_counts(model: Model, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Baum-Welch: expected starts, moves and emissions, in one flat array."""
-    _, states, scales = forward(model, classes, first, keep=True)
-    lengths = np.diff(first)
-    moves, after = np.zeros((STATES, STATES)), None
-    running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
-    for t in range(len(running) - 1, -1, -1):
-        n, at = running[t], first[: running[t]] + t
-        back = np.ones((n, STATES))
+    classes, bounds = by_time(classes, first)
+    states, scales, emitted = forward(model, classes, bounds)
+    emitted /= scales[:, None]
+    moves, after, back_moves = np.zeros((STATES, STATES)), None, model.move.T.copy()
+    for a, b in zip(bounds[-2::-1], bounds[:0:-1]):
+        here = emitted[a:b]
         if after is not None:
             m = len(after)
-            back[:m] = after @ model.move.T
-            moves += states[at[:m]].T @ after
-        after = back * model.emit[classes[at]] / scales[at][:, None]
-        states[at] *= back
-    states /= states.sum(1, keepdims=True)
-    emitted = np.stack([np.bincount(classes, states[:, k], minlength=len(model.emit)) for k in range(STATES)], 1)
-    return np.concatenate([states[first[:-1]].sum(0), (moves * model.move).ravel(), emitted.ravel()])
+            moves += states[a : a + m].T @ after
+            back = after @ back_moves
+            here[:m] *= back
+            states[a : a + m] *= back
+        after = here
+    emissions = np.stack([np.bincount(classes, states[:, k], minlength=len(model.emit)) for k in range(STATES)], 1)
+    return np.concatenate([states[: bounds[1]].sum(0), (moves * model.move).ravel(), emissions.ravel()])
 
 
 def _sequences(batch: pa.RecordBatch, most: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,6 +205,8 @@ def _sequences(batch: pa.RecordBatch, most: int | None) -> tuple[np.ndarray, np.
 
 
 def _step(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    model = Model(*(x.astype(np.float32) for x in (model.start, model.move, model.emit)))  # enough for counts
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
@@ -222,7 +239,7 @@ def _score(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             if batch.num_rows:
                 classes, first, texts = _sequences(batch, None)
                 logs = np.empty(batch.num_rows)
-                logs[texts] = forward(model, classes, first)[0] / np.log(10)
+                logs[texts] = likelihoods(model, classes, first) / np.log(10)
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in batch.schema.names if c != "classes"), pa.array(logs)], [*(c for c in batch.schema.names if c != "classes"), "states"])
 
     return run
