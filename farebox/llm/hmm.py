@@ -162,10 +162,12 @@ def forward(model: Model, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.n
 def likelihoods(model: Model, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Natural log likelihood of each sequence, longest first."""
     classes, bounds = by_time(classes, first)
-    logs = np.log(forward(model, classes, bounds)[1])
-    result = np.zeros(len(first) - 1)
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        result[: b - a] += logs[a:b]
+    result, now = np.zeros(len(first) - 1), None
+    for a, b in zip(bounds[:-1], bounds[1:]):  # keeps one place's states only
+        now = model.emit[classes[a:b]] * (model.start if now is None else now[: b - a] @ model.move)
+        scale = now.sum(1)
+        now /= scale[:, None]
+        result[: b - a] += np.log(scale)
     return result
 
 
