@@ -18,7 +18,7 @@ import pyarrow as pa
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Text handled at once; only one longer text makes a larger piece.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 3 << 20
 
 LOWER = bytes(range(256)).lower()
 _IN_WORD = bytes(b not in b" \t\n\v\f\r" for b in range(256))
