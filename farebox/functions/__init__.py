@@ -90,12 +90,12 @@ def payment_label(c: str | Column) -> Column:
 
 
 def decimal6(c: str | Column) -> Column:
-    """Value as DECIMAL(18,6), with NaN as NULL.
+    """Value as DECIMAL(28,6), with NaN as NULL.
 
     Six places hold every cent value exactly; sums then stay exact and do
     not depend on the order partitions are combined in, unlike double sums.
     """
-    return nan_to_null(c).cast("decimal(18,6)")
+    return nan_to_null(c).cast("decimal(28,6)")
 
 
 def mean_parts(c: str | Column, name: str) -> list[Column]:

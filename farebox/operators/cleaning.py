@@ -13,9 +13,9 @@ Rules 2-5 are narrow (no shuffle).  Rule 1 has two plans:
 
 * with a unique long position (files read by ``scan_parquet`` and
   ``with_row_position``), the first position per key is a map-side combined
-  hash aggregate over three narrow columns, and rows are kept by a hash
-  semi-join on the position.  No whole row is sorted, the join key cannot be
-  skewed, and Spark drops rows failing rules 2-3 before the wide shuffle;
+  hash aggregate over three narrow columns, and rows are kept by a
+  semi-join on the position.  The join key cannot be skewed, the join can
+  spill, and Spark drops rows failing rules 2-3 before the wide shuffle;
 * with any other order (``dedup_keep_first``), a keep-first window that Spark
   plans as a partial ``WindowGroupLimit`` before the shuffle and a final one
   after it, so a hot key is cut to one row per input split before it moves.
@@ -27,7 +27,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox.functions import col_of, is_missing, nan_to_null
 from farebox.schema import MISSING_SENTINEL, RAW_KEY, STORED_SCHEMA
@@ -92,6 +91,12 @@ def strict_cast(c: str | Column, dtype: str = "int", on_null: str | int = "error
     return expr.otherwise(c.cast(dtype))
 
 
+def payment_type_unusable(c: str | Column = "payment_type") -> Column:
+    """True for a payment type that :func:`strict_cast` refuses."""
+    c, (lo, hi) = col_of(c), _INT_RANGES["int"]
+    return c.isNull() | (c < lo) | (c > hi)
+
+
 def cast_strict(df: DataFrame, col: str, dtype: str = "int", on_null: str | int = "error") -> DataFrame:
     """DataFrame form of :func:`strict_cast`, replacing ``col``."""
     return df.withColumn(col, strict_cast(col, dtype, on_null, name=col))
@@ -107,27 +112,6 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select([F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Bind ``df``'s columns to ``schema`` by position and coerce each value.
-
-    Floating NaN becomes NULL first; a floating value bound to an integer
-    column is rounded half away from zero, as a database does on insert,
-    instead of being truncated by a bare cast.
-    """
-    if len(df.columns) != len(schema.fields):
-        raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}")
-    out = []
-    for name, field in zip(df.columns, schema.fields):
-        c = F.col(name)
-        src = df.schema[name].dataType
-        if isinstance(src, (T.DoubleType, T.FloatType)):
-            c = nan_to_null(c)
-            if isinstance(field.dataType, T.IntegralType):
-                c = F.round(c, 0)
-        out.append(c.cast(field.dataType).alias(field.name))
-    return df.select(out)
-
-
 def rounded_count(c: str | Column) -> Column:
     """A count as INT: missing becomes -1, fractions round half away from zero."""
     c = col_of(c)
@@ -179,17 +163,29 @@ def first_positions(df: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), positio
 
 
 def keep_first_by_position(df: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), position: str = "row_position") -> DataFrame:
-    """Keep-first dedup by a unique long ``position``, without sorting whole rows.
+    """Keep-first dedup by a unique long ``position``.
 
     The first position per key comes from :func:`first_positions`; rows are
     then kept by a semi-join on the position.  The join key is unique per
-    row, so it spreads evenly however hot a key is, and it is hashed rather
-    than sorted.  Filters applied to the result are pushed below the join by
+    row, so it spreads evenly however hot a key is.  Filters applied to the result are pushed below the join by
     Spark, so rows that fail them are dropped before the wide shuffle --
     while the first positions are still taken over *all* rows.
     """
-    firsts = first_positions(df, keys, position).hint("shuffle_hash")
-    return df.join(firsts, position, "left_semi")
+    return df.join(first_positions(df, keys, position), position, "left_semi")
+
+
+def require_payment_types(raw: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), position: str = "row_position") -> None:
+    """Fail if a row that the cleaning keeps has a NULL or out-of-range payment type.
+
+    Only if some row could be such a one are the keys' first rows looked up.
+    """
+    bad = payment_type_unusable() & fare_ok() & interval_ok()
+    if raw.where(bad).isEmpty():
+        return
+    firsts = raw.groupBy(*keys).agg(F.min_by(F.coalesce(bad, F.lit(False)), F.col(position)).alias("_bad"))
+    n = firsts.where("_bad").count()
+    if n:
+        raise ValueError(f"{n} cleaned rows have a payment_type that is NULL or out of range for int")
 
 
 def clean_trips_by_position(
@@ -217,12 +213,12 @@ def label_first_rows(raw: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), posit
     """Add ``_is_first``: is this row the first of its key in file order?
 
     The first position of each key is found with a hash aggregate (combined
-    map-side, so a hot key costs one row per split), then hash-joined back on
-    the position itself.  The position is unique per row, so that join
-    spreads evenly however skewed the keys are, and no whole row is sorted.
+    map-side, so a hot key costs one row per split), then joined back on the
+    position itself.  The position is unique per row, so that join spreads
+    evenly however skewed the keys are.
     """
     firsts = first_positions(raw, keys, position).select(position, F.lit(True).alias("_is_first"))
-    return raw.join(firsts.hint("shuffle_hash"), position, "left").withColumn("_is_first", F.coalesce("_is_first", F.lit(False)))
+    return raw.join(firsts, position, "left").withColumn("_is_first", F.coalesce("_is_first", F.lit(False)))
 
 
 def rejected_rows(raw: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), position: str = "row_position") -> DataFrame:

@@ -32,12 +32,11 @@ EDGES_PER_PARTITION = 2_000_000
 
 
 def _step(
-    moves: DataFrame, nodes: DataFrame, ranks: DataFrame, n: int, damping: float, small: bool, parts: int
+    moves: DataFrame, nodes: DataFrame, ranks: DataFrame, n: int, damping: float, small: bool
 ) -> DataFrame:
     r = F.broadcast(ranks) if small else ranks
     contrib = (
         moves.join(r.select(F.col("node").alias("src"), "rank"), "src")
-        .repartition(parts, "dst")
         .groupBy(F.col("dst").alias("node"))
         .agg((F.lit(damping) * F.sum(F.col("p") * F.col("rank"))).alias("_x"))
     )
@@ -61,7 +60,8 @@ def stationary_ranks(
     ``edges``: (src, dst, weight) with positive weights; ``nodes``: (node)
     listing every node.  Nodes without outgoing weight spread their rank
     evenly over all nodes.  Stops when one step changes the ranks by less
-    than ``tol`` in L1 norm; ranks sum to 1.
+    than ``tol`` in L1 norm, and fails if ``max_iter`` steps don't get there;
+    ranks sum to 1.
     """
     shared_dir(edges.sparkSession)  # checkpoint() below needs the shared folder
     nodes = nodes.select("node").distinct().cache()
@@ -96,8 +96,8 @@ def stationary_ranks(
     while done < max_iter:
         previous = ranks
         for _ in range(steps_per_check - 1):
-            previous = _step(moves, nodes, previous, n, damping, small, parts)
-        current = _step(moves, nodes, previous, n, damping, small, parts)
+            previous = _step(moves, nodes, previous, n, damping, small)
+        current = _step(moves, nodes, previous, n, damping, small)
         # Both vectors come from one lineage; checkpoint them together.
         both = (
             current.join(previous.withColumnRenamed("rank", "_prev"), "node")
@@ -108,5 +108,5 @@ def stationary_ranks(
         change = both.agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
         ranks = both.select("node", "rank")
         if change is not None and change < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {change} after {done} steps")

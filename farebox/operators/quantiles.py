@@ -74,9 +74,9 @@ def _range_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[float],
     spark = df.sparkSession
     if slices is None:
         slices = min(MAX_SLICES, max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    counts = (
+    counts = (  # inside a struct, a NULL group equals itself in joins
         df.filter(F.col(value).isNotNull())
-        .groupBy(F.col(group).alias("g"), F.col(value).alias("v"))
+        .groupBy(F.struct(F.col(group).alias("key")).alias("g"), F.col(value).alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
     # Both branches below read this one range exchange; Spark reuses it.
@@ -126,6 +126,6 @@ def _range_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[float],
     value_at = F.when(F.col("frac") == 0, F.col("lo_v")).otherwise(
         F.col("lo_v") + F.col("frac") * (F.col("hi_v") - F.col("lo_v"))
     )
-    return picked.groupBy(F.col("g").alias(group)).agg(
+    return picked.groupBy(F.col("g.key").alias(group)).agg(
         F.array_sort(F.collect_list(F.struct("qi", value_at.alias("x")))).alias("_qs")
     ).select(group, F.transform("_qs", lambda s: s["x"]).alias("quantiles"))

@@ -28,11 +28,11 @@ from pyspark import StorageLevel
 
 from farebox.operators.cleaning import clean_trips_by_position, label_first_rows, reject_reason, to_stored_columns
 from farebox.plans import RAW_TABLE, STORED_TABLE, table_path
-from farebox.plans.raw import QUARANTINE_TABLE, REJECT_COLUMNS, read_raw
+from farebox.plans.raw import QUARANTINE_TABLE, REJECT_COLUMNS, read_loadable
 from farebox.schema import STORED_SCHEMA
-from farebox.sources.files import require_raw_columns, with_row_position
+from farebox.sources.files import with_row_position
 from farebox.sources.jdbc import write_jdbc_replace
-from farebox.sources.tables import append_atomic, publish_atomic, publish_existing, read_table
+from farebox.sources.tables import append_atomic, publish_atomic, publish_existing, publish_together, read_table
 
 log = logging.getLogger("farebox.load")
 
@@ -52,8 +52,7 @@ def load_cleaned(spark: SparkSession, raw_paths: str | Iterable[str]) -> tuple[D
     Fails before reading any data when a required raw column is missing or
     mistyped.
     """
-    raw = read_raw(spark, raw_paths)
-    require_raw_columns(raw.schema)
+    raw = read_loadable(spark, raw_paths)
     seen_raw = Observation("raw_rows")
     seen_clean = Observation("clean_rows")
     raw = with_row_position(raw).observe(seen_raw, F.count(F.lit(1)).alias("rows"))
@@ -70,7 +69,7 @@ def ingest_trips(
     """Replace ``table`` with the cleaned raw files, all or nothing.
 
     With ``quarantine_table``, the rows the cleaning drops are published
-    beside it, each with its position and the first rule it failed.  Both
+    together with it, each with its position and the first rule it failed.  Both
     outputs then come from one labelling of the raw rows (first-of-key found
     by a map-side aggregate and joined back on the row position), so the raw
     month is shuffled once for both tables.
@@ -82,17 +81,18 @@ def ingest_trips(
         log.info("loaded %s: %d raw rows, %d cleaned rows", table, result.raw_rows, result.clean_rows)
         return result
 
-    raw = read_raw(spark, raw_paths)
-    require_raw_columns(raw.schema)
-    labelled = label_first_rows(with_row_position(raw)).withColumn("reject_reason", reject_reason(F.col("_is_first")))
+    raw = with_row_position(read_loadable(spark, raw_paths)).select("row_position", *REJECT_COLUMNS)
+    labelled = label_first_rows(raw).withColumn("reject_reason", reject_reason(F.col("_is_first")))
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         seen_clean = Observation("clean_rows")
         kept = to_stored_columns(labelled.filter(F.col("reject_reason").isNull()))
-        part = publish_atomic(kept.observe(seen_clean, F.count(F.lit(1)).alias("rows")), table, STORED_SCHEMA)
         seen_rejected = Observation("rejected_rows")
         rejects = labelled.filter(F.col("reject_reason").isNotNull()).select("row_position", "reject_reason", *REJECT_COLUMNS)
-        q_part = publish_atomic(rejects.observe(seen_rejected, F.count(F.lit(1)).alias("rows")), quarantine_table)
+        rows = F.count(F.lit(1)).alias("rows")
+        part, q_part = publish_together(
+            [(kept.observe(seen_clean, rows), table, STORED_SCHEMA), (rejects.observe(seen_rejected, rows), quarantine_table, None)]
+        )
     finally:
         labelled.unpersist()
     clean_rows = seen_clean.get["rows"]

@@ -19,18 +19,20 @@ from farebox.operators.cleaning import (
     interval_ok,
     keep_first_by_position,
     rejected_rows,
+    require_payment_types,
 )
 from farebox.operators.profiling import null_counts, preview_rows, profile_numeric, table_shape
 from farebox.operators.relational import top_k
 from farebox.operators.sketches import heavy_hitters
 from farebox.plans import RAW_TABLE, read_stored, table_path
 from farebox.plans.reports import hourly_fare_tip, hourly_fare_tip_by_month, payment_type_breakdown, top_pickup_zones
-from farebox.schema import RAW_KEY, STORED_SCHEMA
+from farebox.schema import RAW_KEY, RAW_SCHEMA, STORED_SCHEMA
 from farebox.sources.files import (
     data_columns,
+    merge_scans,
     raw_schema_report,
     require_raw_columns,
-    scan_parquet,
+    scan_by_schema,
     with_row_position,
 )
 from farebox.sources.tables import publish_atomic, read_table
@@ -52,15 +54,27 @@ REJECT_COLUMNS = [
 
 
 def read_raw(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """Raw trip files with their own schema plus file position columns."""
-    return scan_parquet(spark, paths)
+    """Raw trip files with their own schemas plus file position columns."""
+    return merge_scans(scan_by_schema(spark, paths), RAW_SCHEMA)
+
+
+def read_loadable(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """:func:`read_raw`, failing before any data is read if a file lacks a required column."""
+    scans = scan_by_schema(spark, paths)
+    for scan in scans:
+        require_raw_columns(scan.schema, (scan.inputFiles() or ["raw trip input"])[0])
+    return merge_scans(scans, RAW_SCHEMA)
 
 
 def cleaned_from_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """Validate the raw schema (failing before any work), then clean."""
-    raw = read_raw(spark, paths)
-    require_raw_columns(raw.schema)
-    return clean_trips_by_position(with_row_position(raw))
+    """Clean the raw files, failing at once on an unusable schema or payment type.
+
+    The payment types are checked here, since Spark drops the check inside
+    the column for reports that don't read it.
+    """
+    raw = with_row_position(read_loadable(spark, paths))
+    require_payment_types(raw)
+    return clean_trips_by_position(raw)
 
 
 def dedup_raw(raw: DataFrame) -> DataFrame:
@@ -224,8 +238,7 @@ def raw_null_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, RAW_TABLE)).schema
-    return raw_schema_report(spark, schema)
+    return raw_schema_report(spark, *(scan.schema for scan in scan_by_schema(spark, table_path(data_dir, RAW_TABLE))))
 
 
 def approx_distinct_trip_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,13 @@ the files are split into tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +49,41 @@ def scan_parquet(spark: SparkSession, paths: str | Iterable[str], schema: T.Stru
     )
 
 
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri in batch.column("file").to_pylist():
+            where, path = fs.FileSystem.from_uri(uri)
+            with where.open_input_file(path) as f:
+                columns = str(pq.read_schema(f).remove_metadata())
+            yield pa.RecordBatch.from_pydict({"file": [uri], "columns": [columns]})
+
+
+def scan_by_schema(spark: SparkSession, paths: str | Iterable[str]) -> list[DataFrame]:
+    """Scans of the Parquet files, one for each schema that occurs among them.
+
+    Spark takes the schema of one file for all, so a column that another file
+    lacks would read as NULL.  Footers are read in tasks, and only if there is
+    more than one file.
+    """
+    whole = scan_parquet(spark, paths)
+    files = whole.inputFiles()
+    if len(files) < 2:
+        return [whole]
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+    footers = listed.mapInArrow(_footers, "file string, columns string")
+    groups = footers.groupBy("columns").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files").collect()
+    return [whole] if len(groups) == 1 else [scan_parquet(spark, [unquote(f) for f in g["files"]]) for g in groups]
+
+
+def merge_scans(scans: list[DataFrame], declared: T.StructType) -> DataFrame:
+    """All rows of ``scans``; if there are several, declared columns get their declared types."""
+    if len(scans) == 1:
+        return scans[0]
+    types = {f.name: f.dataType for f in declared.fields}
+    typed = [s.select([F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in s.columns]) for s in scans]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)
+
+
 def data_columns(df: DataFrame) -> list[str]:
     """Columns of the files themselves, without the position columns a scan adds."""
     extra = set(POSITION_COLUMNS) | {"row_position"}
@@ -94,18 +134,19 @@ def _usable(column: str, dt: T.DataType | None) -> bool:
     return isinstance(dt, T.NumericType)
 
 
-def raw_schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
+def raw_schema_report(spark: SparkSession, *schemas: T.StructType) -> DataFrame:
     """One row per required raw column: present, Spark type as read, usable.
 
-    Names match exactly, case included.  Extra columns are not listed.  The
-    report describes the files' schema (footer metadata), so it runs before
-    any data is read or written.
+    With several schemas, a column is present or usable if it is so in all of
+    them, and differing types are listed.  Names match exactly, case included.
+    Extra columns are not listed.  The report describes the files' schemas
+    (footer metadata), so it runs before any data is read or written.
     """
-    fields = {f.name: f.dataType for f in schema.fields}
     rows = []
     for c in RAW_REQUIRED:
-        dt = fields.get(c)
-        rows.append((c, dt is not None, _type_name(dt) if dt is not None else None, _usable(c, dt)))
+        found = [{f.name: f.dataType for f in s.fields}.get(c) for s in schemas]
+        names = sorted({_type_name(dt) for dt in found if dt is not None})
+        rows.append((c, None not in found, ", ".join(names) or None, all(_usable(c, dt) for dt in found)))
     out_schema = T.StructType(
         [
             T.StructField("column_name", T.StringType()),
@@ -117,8 +158,8 @@ def raw_schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame(rows, out_schema)
 
 
-def require_raw_columns(schema: T.StructType) -> None:
-    """Fail, naming every missing or wrongly typed required column."""
+def require_raw_columns(schema: T.StructType, source: str = "raw trip input") -> None:
+    """Fail, naming ``source`` and every missing or wrongly typed required column."""
     fields = {f.name: f.dataType for f in schema.fields}
     bad = []
     for c in RAW_REQUIRED:
@@ -128,4 +169,4 @@ def require_raw_columns(schema: T.StructType) -> None:
         elif not _usable(c, dt):
             bad.append(f"{c} (type {_type_name(dt)})")
     if bad:
-        raise ValueError("raw trip input is not loadable; unusable columns: " + ", ".join(bad))
+        raise ValueError(f"{source} is not loadable; unusable columns: " + ", ".join(bad))

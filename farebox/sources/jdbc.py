@@ -16,14 +16,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Column types of the stored trips table in the database: INTEGER for the
-# integer columns, TIMESTAMP without time zone, 8-byte floating point.
-STORED_DDL_TYPES = (
-    "vendor_id INTEGER, pickup_datetime TIMESTAMP, dropoff_datetime TIMESTAMP, passenger_count INTEGER, "
-    "trip_distance DOUBLE PRECISION, fare_amount DOUBLE PRECISION, tip_amount DOUBLE PRECISION, "
-    "total_amount DOUBLE PRECISION, payment_type INTEGER, pu_location_id INTEGER, do_location_id INTEGER"
-)
-
 
 def _properties(user: str, password: str, driver: str | None) -> dict[str, str]:
     props = {"user": user, "password": password}
@@ -39,17 +31,18 @@ def write_jdbc_replace(
     user: str,
     password: str,
     driver: str | None = None,
-    column_types: str = STORED_DDL_TYPES,
     batchsize: int = 10_000,
     num_partitions: int = 8,
 ) -> None:
-    """Replace ``table`` with ``df``: parallel load into a staging table, then one swap transaction."""
+    """Replace ``table`` with ``df``: parallel load into a staging table, then one swap transaction.
+
+    The database's dialect in Spark chooses the column types.
+    """
     staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
     props = _properties(user, password, driver)
     (
-        df.coalesce(num_partitions)
+        df.repartition(num_partitions)
         .write.mode("errorifexists")
-        .option("createTableColumnTypes", column_types)
         .option("batchsize", batchsize)
         .jdbc(url, staging, properties=props)
     )

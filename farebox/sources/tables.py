@@ -18,8 +18,11 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.functions import nan_to_null
+
 PARTS_PROPERTY = "farebox.parts"
 
 
@@ -32,13 +35,24 @@ def _new_part_name(name: str) -> str:
     return f"{name}__part_{stamp}_{uuid.uuid4().hex[:8]}"
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Bind columns to ``schema`` by position, casting each to its declared type."""
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Bind ``df``'s columns to ``schema`` by position and coerce each value.
+
+    Floating NaN becomes NULL first; a floating value bound to an integer
+    column is rounded half away from zero, as a database does on insert,
+    instead of being truncated by a bare cast.
+    """
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}: {df.columns}")
-    return df.select(
-        [df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)]
-    )
+    out = []
+    for source, field in zip(df.schema.fields, schema.fields):
+        c = df[source.name]
+        if isinstance(source.dataType, (T.DoubleType, T.FloatType)):
+            c = nan_to_null(c)
+            if isinstance(field.dataType, T.IntegralType):
+                c = F.round(c, 0)
+        out.append(c.cast(field.dataType).alias(field.name))
+    return df.select(out)
 
 
 def current_parts(spark: SparkSession, name: str) -> list[str]:
@@ -76,28 +90,50 @@ def publish_atomic(df: DataFrame, name: str, schema: T.StructType | None = None,
     parts stay in place for readers that are still running; dropping them
     is a retention decision left to the table's owner.
     """
-    spark = df.sparkSession
-    current_parts(spark, name)  # refuses to shadow a foreign table before any write
-    if schema is not None:
-        df = conform(df, schema)
-    part = _new_part_name(name)
-    _write_part(df, part, fmt)
-    _point_view(spark, name, [part])
-    return part
+    return publish_together([(df, name, schema)], fmt)[0]
+
+
+def publish_together(tables: list[tuple[DataFrame, str, T.StructType | None]], fmt: str = "parquet") -> list[str]:
+    """:func:`publish_atomic` for several (rows, name, schema) at once: all are replaced or none.
+
+    Every part is written before the first name is repointed.  If repointing
+    one fails, those before it go back to their previous parts.  Only one
+    writer may publish a name at a time.
+    """
+    spark = tables[0][0].sparkSession
+    before = {name: current_parts(spark, name) for _, name, _ in tables}  # refuses to shadow a foreign table before any write
+    parts = []
+    for df, name, schema in tables:
+        parts.append(_new_part_name(name))
+        _write_part(df if schema is None else conform_schema(df, schema), parts[-1], fmt)
+    done: list[str] = []
+    try:
+        for (_, name, _), part in zip(tables, parts):
+            _point_view(spark, name, [part])
+            done.append(name)
+    except BaseException:
+        for name in done:
+            if before[name]:
+                _point_view(spark, name, before[name])
+            else:
+                spark.sql(f"DROP VIEW {_quote(name)}")  # made by this call
+        raise
+    return parts
 
 
 def append_atomic(df: DataFrame, name: str, schema: T.StructType | None = None, fmt: str = "parquet") -> str:
     """Add the rows of ``df`` to ``name`` by position, all or nothing.
 
     Existing rows are neither rewritten nor read: the new rows go to a new
-    part and the view is widened to include it.
+    part and the view is widened to include it.  Only one writer may append
+    to a name at a time.
     """
     spark = df.sparkSession
     parts = current_parts(spark, name)
     if schema is not None:
-        df = conform(df, schema)
+        df = conform_schema(df, schema)
     elif parts:
-        df = conform(df, spark.table(_quote(parts[0])).schema)
+        df = conform_schema(df, spark.table(_quote(parts[0])).schema)
     part = _new_part_name(name)
     _write_part(df, part, fmt)
     _point_view(spark, name, parts + [part])

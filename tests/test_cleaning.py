@@ -150,7 +150,7 @@ def test_conform_schema_rounds_and_nulls(spark):
     from pyspark.sql import types as T
 
     from farebox.functions import round_half_up
-    from farebox.operators.cleaning import conform_schema
+    from farebox.sources.tables import conform_schema
 
     df = spark.createDataFrame([(1.5, 2.0), (2.5, float("nan")), (None, 1.0)], "a double, b double")
     schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.DoubleType())])

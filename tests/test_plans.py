@@ -19,10 +19,10 @@ def test_window_dedup_is_one_exchange_with_partial_limit(spark):
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
-def test_file_dedup_hashes_positions_and_filters_before_the_wide_shuffle(spark, sf001):
+def test_file_dedup_can_spill_and_filters_before_the_wide_shuffle(spark, sf001):
     p = plan_of(raw.clean_trips_job(spark, sf001))
     assert "LeftSemi" in p and "partial_min" in p
-    assert "Sort " not in p and "SortMergeJoin" not in p
+    assert "ShuffledHashJoin" not in p  # a forced in-memory table could not spill
     assert "Python" not in p
     # the wide side is filtered by the fare and interval rules before its exchange
     wide = p[p.index("LeftSemi"):]
