@@ -29,6 +29,8 @@ WEIGHTS = (1, 2, 3)
 BLOCKS = 256
 #: Finer slices of the hash, to find where a partial pass ends; a power of two.
 SLICES = 4096
+#: Tasks among which a source's documents are dealt where each meets its source's plan.
+SALTS = 64
 #: Halvings of the blocks: the mix has 2 to the power of this shards.
 LEVELS = 4
 
@@ -98,10 +100,15 @@ def _partial_passes(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         F.when(F.col("slice").isNull(), F.lit(0.0)).otherwise(F.col("rest") - F.coalesce("reached", "before")).alias("gap"),
     )
     away = F.abs(F.col("size") - F.col("gap"))
+    # Each source's plan is repeated for every salt, so one large source doesn't fill a single task.
+    salted = plan.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    nearest = F.min(F.struct(away.alias("away"), F.col("key").alias("key"))).alias("nearest")
     spare = (
-        sizes.alias("d").join(plan.alias("p"), same("d", "p"))
+        sizes.withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int")).alias("d")
+        .join(salted.alias("p"), same("d", "p") & (F.col("d.salt") == F.col("p.salt")))
         .where((F.col("key") > F.col("last")) & (away < F.col("gap")))
-        .groupBy("d.source").agg(F.min_by("key", F.struct(away, F.col("key"))).alias("extra"))
+        .groupBy("d.source", "d.salt").agg(nearest)
+        .groupBy("source").agg(F.min("nearest")["key"].alias("extra"))
     )
     return plan.alias("p").join(spare.alias("x"), same("p", "x"), "left").select("p.source", "source_size", "target", "passes", "last", "extra")
 
