@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.encoding import read_tokens, write_tokens
@@ -31,18 +31,21 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> Data
     files = write_tokens(docs, tokenizer, by_id=False)
     placed = read_tokens(files).withColumn("doc_tokens", (F.octet_length("ids") / 4).cast("long"))
     first, last = F.floor(F.col("start") / length), F.floor((F.col("start") + F.col("doc_tokens") - 1) / length)
-    cut = placed.withColumn("sequence_id", F.explode(F.sequence(first, last)))
-    begin = F.greatest(F.col("start"), F.col("sequence_id") * length)
-    end = F.least(F.col("start") + F.col("doc_tokens"), (F.col("sequence_id") + 1) * length)
-    return cut.select(
-        "doc_id",
-        (begin - F.col("start")).alias("start"),
-        (end - begin).alias("length"),
-        F.substring("ids", ((begin - F.col("start")) * 4 + 1).cast("int"), ((end - begin) * 4).cast("int")).alias("ids"),
-        "doc_tokens",
-        "sequence_id",
-        (begin - F.col("sequence_id") * length).alias("offset"),
-    )
+
+    def piece(window: Column) -> Column:
+        begin = F.greatest(F.col("start"), window * length)
+        end = F.least(F.col("start") + F.col("doc_tokens"), (window + 1) * length)
+        return F.struct(
+            (begin - F.col("start")).alias("start"),
+            (end - begin).alias("length"),
+            F.substring("ids", ((begin - F.col("start")) * 4 + 1).cast("int"), ((end - begin) * 4).cast("int")).alias("ids"),
+            window.alias("sequence_id"),
+            (begin - window * length).alias("offset"),
+        )
+
+    # Cut before exploding: a long document's ids aren't copied for each of its pieces.
+    cut = placed.select("doc_id", "doc_tokens", F.explode(F.transform(F.sequence(first, last), piece)).alias("piece"))
+    return cut.select("doc_id", "piece.start", "piece.length", "piece.ids", "doc_tokens", "piece.sequence_id", "piece.offset")
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
