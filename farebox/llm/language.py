@@ -23,6 +23,8 @@ from farebox.llm.words import pieces, text_bytes
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 8
 #: Documents of each language to learn from, at most; one window of each is read.
 LEARNED = 2000
+#: Tasks among which a language's documents are dealt before the last choice.
+SALTS = 64
 EPOCHS, BATCH, RATE = 12, 64, 0.02
 UNKNOWN = "und"
 _KINDS = 64
@@ -162,8 +164,11 @@ def identify(docs: DataFrame, held_out: Column) -> DataFrame:
     place = F.xxhash64("doc_id", F.lit("window"))
     begin = 1 + F.pmod(place, F.greatest(F.char_length("text") - WINDOW, F.lit(1)))
     usable = rows.where(~F.col("held_out") & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", place.alias("place"), F.substring("text", begin.cast("int"), F.lit(WINDOW)).alias("text"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
-    chosen = usable.withColumn("nth", nth).where(F.col("nth") <= LEARNED).orderBy("lang", "nth").select("lang", "text").toArrow()
+    nth = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy("place", "text"))
+    # The first of every salt hold the first of all, so one language's last task sees SALTS * LEARNED rows at most.
+    salted = usable.withColumn("salt", F.pmod("place", F.lit(SALTS)))
+    few = salted.withColumn("nth", nth("lang", "salt")).where(F.col("nth") <= LEARNED)
+    chosen = few.withColumn("nth", nth("lang")).where(F.col("nth") <= LEARNED).orderBy("lang", "nth").select("lang", "text").toArrow()
     if not len(chosen):
         return rows.select("doc_id", "held_out", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     net = train(chosen.column("text").to_pylist(), chosen.column("lang").to_pylist())
