@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' tokens into sequences of equal length."""
-    return packing.packed_pieces(docs)
+    return packing.packed_ids(docs)
 
 
 STAGES = [

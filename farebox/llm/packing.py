@@ -48,9 +48,14 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> Data
     return cut.select("doc_id", "piece.start", "piece.length", "piece.ids", "doc_tokens", "piece.sequence_id", "piece.offset")
 
 
+def packed_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs`` with the byte-level tokenizer of ``tokenizer_dir`` (by default ``TOKENIZER_DIR``)."""
+    return pack(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack ``docs`` and show each piece's ids by their CRC-32."""
-    pieces = pack(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packed_ids(docs, tokenizer_dir)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from farebox.llm import encoding, hmm, knn, language, linededup, mixing, neardup, packing, quality, secrets
 
 DOCS = "doc_id long, text string, lang string, source string, key string, node string, row string, kept string"
@@ -211,6 +212,18 @@ def test_token_files_and_packing_keep_every_id(spark, corpus, tokenizer_dir, nam
     assert set(list(filled.values())[:-1]) == {packing.SEQUENCE_TOKENS}
 
 
+def test_pipeline_returns_token_ids(spark, corpus, tokenizer_dir, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir)
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    name, last = corpus_pipeline.STAGES[-1]
+    found = last(spark, documents(spark, corpus[:3]), "").orderBy("doc_id", "start").collect()
+    ids = np.frombuffer(b"".join(bytes(r.ids) for r in found), "<u4")
+    wanted = [tokenizer.encode(r[1], add_special_tokens=False).ids + [encoding.END_ID] for r in corpus[:3]]
+    assert name == "pack_sequences" and ids.tolist() == sum(wanted, [])
+
+
 def test_empty_tables(spark, tokenizer_dir):
     docs, none = documents(spark, []), F.lit(False)
     for result in (
