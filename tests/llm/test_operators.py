@@ -130,6 +130,19 @@ def test_repeated_lines_go(spark, corpus):
     assert all(found[r[0]] == r[1] for r in odd)
 
 
+def test_similar_lines_of_all_lengths_go(spark):
+    draws, rows = random.Random(5), []
+    for size in [10, 15, 20, 40] * 10:
+        line = [f"w{draws.randrange(10**6)}" for _ in range(size)]
+        changed = list(line)
+        for at in draws.sample(range(size), size // 10):
+            changed[at] = "changed"
+        rows += [(len(rows), " ".join(line), None, None), (len(rows) + 1, " ".join(changed), None, None)]
+        rows.append((len(rows), " ".join(line[:-1]), None, None))
+    found = {r.doc_id: r.text for r in linededup.drop_repeated_lines(documents(spark, rows)).collect()}
+    assert all(found[i] == (text if i % 3 == 0 else "") for i, text, *_ in rows)
+
+
 def test_languages_of_held_out_texts(spark):
     draws = random.Random(1)
     sounds = {"xa": ["ka", "lo", "mi", "ta", "no"], "xb": ["sch", "ung", "ei", "pf", "tz"]}

@@ -1,6 +1,8 @@
+import random
+
 import pyarrow as pa
 
-from farebox.llm.linededup import edit_distance
+from farebox.llm.linededup import edit_distance, line_keys, lines_of
 from farebox.llm.secrets import sure_spans
 from farebox.llm.words import words_of
 
@@ -16,6 +18,20 @@ def test_edit_distance():
     assert edit_distance([], [1, 2]) == 2
 
 
+def test_similar_lines_share_a_key():
+    draws = random.Random(4)
+    for size in [*range(10, 62), 99, 100, 101, 250] * 5:
+        line = [f"w{draws.randrange(10**6)}" for _ in range(size)]
+        other = list(line)
+        for _ in range(size // 10):
+            at = draws.randrange(len(other))
+            other[at : at + draws.randrange(2)] = [f"x{draws.random()}"] * draws.randrange(2)
+        if 10 * edit_distance(line, other) > max(size, len(other)):
+            continue
+        keys, lines = line_keys(lines_of(pa.array([" ".join(line), " ".join(other)]))[0])
+        assert set(keys[lines == 0] >> 16) & set(keys[lines == 1] >> 16), (size, len(other))
+
+
 def test_secret_spans():
     # The value is made up for the test.
     assert sure_spans("token = abcdefghijklmn") == [(0, 0, 22)]
