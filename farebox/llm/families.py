@@ -17,7 +17,12 @@ ID_CLASSES = 1 << 18
 def families(keys: DataFrame) -> DataFrame:
     """``node`` and ``family`` of all nodes that share a key with another; ``keys`` has key and node."""
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("key", "hub")
-    found = components(keys.join(hubs, "key").select("node", "hub"))
+    return hung(keys.join(hubs, "key").select("node", "hub"))
+
+
+def hung(links: DataFrame) -> DataFrame:
+    """``node`` and ``family`` of all nodes that ``links`` (pairs of nodes) connect."""
+    found = components(links)
     return found.select("node", F.col("component").alias("family")).union(found.select("component", "component").distinct())
 
 

@@ -143,6 +143,12 @@ def test_similar_lines_of_all_lengths_go(spark):
     assert all(found[i] == (text if i % 3 == 0 else "") for i, text, *_ in rows)
 
 
+def test_rows_of_other_figures_stay(spark):
+    texts = ["12 34 56\n78 90 11\n12 34 56", "-1.5 2 3", "1 5.2 3", "1.5 2 3.", "7 8 9", "2024-01-05 closed early", "2024-01-06 closed early"]
+    found = linededup.drop_repeated_lines(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["12 34 56\n78 90 11", *texts[1:]]
+
+
 def test_languages_of_held_out_texts(spark):
     draws = random.Random(1)
     sounds = {"xa": ["ka", "lo", "mi", "ta", "no"], "xb": ["sch", "ung", "ei", "pf", "tz"]}
