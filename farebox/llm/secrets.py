@@ -2,9 +2,10 @@
 
 Three patterns are sure enough to report alone: a value assigned to a secret's
 name, a cloud access identifier and a long hexadecimal string.  Other parts
-are weak alone: a login, a key-like string, an endpoint.  An interval join of
+are weak alone: a login, a key-like string, an endpoint, and a shorter value
+assigned to a secret's name.  An interval join of
 a text's parts, each widened by its scope, reports a weak part only if its
-complement lies in reach: a key needs an identifier, an identifier needs a
+complement lies in reach: a key or a short value needs an identifier, an identifier needs a
 secret, and an endpoint needs both.
 """
 
@@ -24,15 +25,16 @@ from farebox.llm.words import pieces
 #: Characters between two parts that may belong to one credential.
 SCOPE_CHARS = 200
 #: Kinds of spans in the order of the report; the first three stand alone.
-KINDS = ("assign", "access", "hex", "login", "key", "endpoint")
+KINDS = ("assign", "access", "hex", "login", "key", "endpoint", "value")
 
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_LOGIN = re.compile(r"""\b(?:user(?:name|_?id)?|login|client_?id|account|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", re.I | re.A)
+_LOGIN = re.compile(r"""(?<![A-Za-z0-9])(?<!secret_)(?:user(?:name|_?id)?|login|client_?id|account|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", re.I | re.A)
 _KEY = re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/=_-]*[0-9])(?=[A-Za-z0-9+/=_-]*[A-Z])(?=[A-Za-z0-9+/=_-]*[a-z])[A-Za-z0-9+/=_-]{20,}", re.A)
-_ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]+(?::[0-9]+)?)""", re.I | re.A)
+_ENDPOINT = re.compile(r"""(?:\b[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+|(?<![A-Za-z0-9])(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]+(?::[0-9]+)?)""", re.I | re.A)
+_VALUE = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[^\s"'<>]+""", re.I | re.A)
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -63,17 +65,18 @@ def _reached(parts: list[Span], others: list[Span]) -> list[Span]:
 
 def linked_spans(text: str, sure: list[Span]) -> list[Span]:
     """Weak parts that complement others of the same text."""
-    taken = lambda x: any(a < x[2] and x[0] < b for a, _, b in sure)
-    find = lambda kind, pattern: [x for m in pattern.finditer(text) if not taken(x := (m.start(), kind, m.end()))]
+    taken = lambda x, by: any(a < x[2] and x[0] < b for a, _, b in by)
+    find = lambda kind, pattern, by=sure: [x for m in pattern.finditer(text) if not taken(x := (m.start(), kind, m.end()), by)]
     logins = find(3, _LOGIN)
     identifiers = logins + [x for x in sure if x[1] == 1]
     if not identifiers:
         return []
     keys = _reached(find(4, _KEY), identifiers)
-    secrets = keys + [x for x in sure if x[1] != 1]
+    values = _reached(find(6, _VALUE, sure + logins + keys), identifiers)
+    secrets = keys + values + [x for x in sure if x[1] != 1]
     logins = _reached(logins, secrets)
     endpoints = _reached(_reached(find(5, _ENDPOINT), identifiers), secrets) if secrets else []
-    return logins + keys + endpoints
+    return logins + keys + endpoints + values
 
 
 def _written(spans: list[Span]) -> str:

@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 
 from farebox.llm.linededup import edit_distance, line_keys, lines_of
-from farebox.llm.secrets import sure_spans
+from farebox.llm.secrets import KINDS, linked_spans, sure_spans
 from farebox.llm.words import words_of
 
 
@@ -36,3 +36,15 @@ def test_secret_spans():
     # The value is made up for the test.
     assert sure_spans("token = abcdefghijklmn") == [(0, 0, 22)]
     assert sure_spans("token=short") == []
+
+
+def test_linked_spans_of_settings():
+    # All names and values are made up for the test.
+    def found(text):
+        return [(KINDS[kind], text[start:end]) for start, kind, end in sorted(linked_spans(text, sure_spans(text)))]
+
+    key = "aB3dE6gH9jK2mN5pQ8sT1v"
+    assert found("DB_HOST=db.example\nDB_USER=robin\nDB_PASSWORD=hunt&r2") == [("endpoint", "HOST=db.example"), ("login", "USER=robin"), ("value", "PASSWORD=hunt&r2")]
+    assert found(f"MYSQL_USER: robin {key}") == [("login", "USER: robin"), ("key", key)]
+    assert found(f"aws_access_key_id = ASIAMADEUP\naws_secret_access_key = {key}") == [("login", "access_key_id = ASIAMADEUP"), ("key", key)]
+    assert found("password=hunter2") == found(f"aws_secret_access_key = {key}") == found("DB_USER=robin") == []
