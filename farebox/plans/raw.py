@@ -23,7 +23,6 @@ from farebox.operators.cleaning import (
 )
 from farebox.operators.profiling import null_counts, preview_rows, profile_numeric, table_shape
 from farebox.operators.relational import top_k
-from farebox.operators.sketches import heavy_hitters
 from farebox.plans import RAW_TABLE, read_stored, table_path
 from farebox.plans.reports import hourly_fare_tip, hourly_fare_tip_by_month, payment_type_breakdown, top_pickup_zones
 from farebox.schema import RAW_KEY, RAW_SCHEMA, STORED_SCHEMA
@@ -143,10 +142,11 @@ def approx_distinct_keys(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_top_pickup_zones(raw: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
     """Approximate ten busiest pickup zones over all raw rows, in one pass.
 
-    Estimates come from :func:`farebox.operators.sketches.heavy_hitters`;
-    their error is below ``rows / (counters + 1)``.
+    Spark's ``approx_top_k`` keeps at least ``counters`` zones (NULL is one);
+    counts are exact up to so many distinct values.
     """
-    est = heavy_hitters(raw.select("PULocationID"), "PULocationID", counters)
+    found = raw.select(F.expr(f"inline(approx_top_k(PULocationID, {counters}, {counters}))"))
+    est = found.select(F.col("item").alias("PULocationID"), F.col("count").alias("estimated_count"))
     return top_k(est, "estimated_count", ["PULocationID"], k)
 
 

@@ -26,6 +26,13 @@ def test_heavy_hitters_error_bound_on_skewed_keys(spark):
         assert v <= exact[k] and exact[k] - v <= bound
 
 
+def test_approx_top_zones_of_many_values_are_exact(spark):
+    # zone i has i % 50 + 1 rows; zone 0's row has none
+    zones = spark.range(2500).select(F.when(F.col("id") > 0, F.col("id")).cast("int").alias("PULocationID"), F.explode(F.sequence(F.lit(0), F.col("id") % 50)))
+    found = raw.approx_top_pickup_zones(zones.repartition(4), k=3, counters=1900).collect()
+    assert [tuple(r) for r in found] == [(49, 50), (99, 50), (149, 50)]
+
+
 def test_approx_top_zones_bound(spark, sf01):
     top = raw.approx_top_pickup_zones_job(spark, sf01).collect()
     table = pq.read_table(os.path.join(sf01, "yellow_trip_raw.parquet"), columns=["PULocationID"]).to_pandas()
