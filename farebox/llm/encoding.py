@@ -2,7 +2,9 @@
 
 The tokenizers split a text at white space before they look up subwords, so a
 text's ids are those of its space-separated chunks in order.  Most chunks of a
-batch repeat: each distinct one is encoded once and its ids are copied.
+batch repeat: each distinct one is encoded once and its ids are copied.  Only
+texts that hold one of the tokenizer's added tokens, such as an end mark, are
+encoded as they stand.
 
 Token files hold the ids of one task's documents: ``.bin`` the ids as unsigned
 16-bit integers (32-bit for a vocabulary over 65,536), ``.idx`` the documents'
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -23,6 +26,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -68,22 +72,19 @@ def cut_chunks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-class Encoder:
-    """Encodes columns of texts with one tokenizer file."""
+class ChunkEncoder:
+    """Encodes columns of texts chunk by chunk; subclasses say what a chunk is and give its ids."""
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task a core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        plain, folded = self._ids([" A\nB ", "a b"])
-        self.folds = plain == folded  # lower case, white space dropped: whole words are chunks
+    def __init__(self, vocabulary: int):
+        self.dtype = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
         self._forget()
 
     def _ids(self, chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        raise NotImplementedError
+
+    def _chunks(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The column's bytes, each chunk's start and end in them, each text's first chunk, and the chunks' hashes."""
+        raise NotImplementedError
 
     def _forget(self) -> None:
         self.known = np.empty(0, np.uint64)  # sorted hashes of chunks
@@ -104,14 +105,7 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``END_ID``, and the texts' offsets in them."""
-        if self.folds:
-            words = words_of(column)
-            data, starts, ends, chunks_before, hashes = words.data, words.starts, words.ends, words.first, words.hashes
-        else:
-            data, offsets = text_bytes(column)
-            starts = cut_chunks(data, offsets)
-            ends = np.append(starts[1:], len(data))[: len(starts)]
-            chunks_before, hashes = np.searchsorted(starts, offsets), hash_spans(data, starts, ends)
+        data, starts, ends, chunks_before, hashes = self._chunks(column)
         codes, hashes = pd.factorize(hashes)
         first = np.empty(len(hashes), np.int64)
         first[codes[::-1]] = np.arange(len(codes))[::-1]
@@ -136,6 +130,51 @@ class Encoder:
         return out, ids_before
 
 
+class Encoder(ChunkEncoder):
+    """Encodes with one file of the tokenizers library.
+
+    Added tokens in a text get their own ids, as in a plain call, unless
+    ``plain`` makes them ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task a core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
+        super().__init__(self.tokenizer.get_vocab_size())
+        upper, lower = self._ids([" A\nB ", "a b"])
+        self.folds = upper == lower  # lower case, white space dropped: whole words are chunks
+        added = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = "|".join(map(re.escape, added))
+
+    def _ids(self, chunks: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    def _chunks(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        if self.folds:
+            words = words_of(column)
+            return words.data, words.starts, words.ends, words.first, words.hashes
+        data, offsets = text_bytes(column)
+        starts = cut_chunks(data, offsets)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        return data, starts, ends, np.searchsorted(starts, offsets), hash_spans(data, starts, ends)
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # In any case of letters: cutting a text into folded words could make an added token of it.
+        marked = pc.match_substring_regex(column, self.added, ignore_case=True).fill_null(False) if self.added else pa.array([False])
+        if not pc.any(marked).as_py():
+            return super().encode(column)
+        ids, offsets = super().encode(pc.if_else(marked, "", column))
+        rows = np.flatnonzero(marked.to_numpy(zero_copy_only=False))
+        whole = [np.array(x, self.dtype) for x in self._ids(column.take(pa.array(rows)).to_pylist())]
+        more = np.zeros(len(offsets), np.int64)
+        more[rows + 1] = [len(x) for x in whole]
+        ids = np.insert(ids, np.repeat(offsets[rows], more[rows + 1]), np.concatenate(whole))
+        return ids, offsets + np.cumsum(more)
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """One encoder a file and Python worker."""
