@@ -2,12 +2,14 @@
 
 A stripe belongs to a prefix: it maps each word that follows the prefix to how
 often it does.  Stripes of the same prefix merge by adding them up, so tasks
-send one small map for each prefix instead of every phrase.  The empty prefix
-comes first, its stripe counts single words; each later turn makes prefixes
-one word longer.  A phrase can only be frequent if the phrase without its last
-word and the one without its first word are, so a turn skips all others.  It
-knows the frequent ones by a bitmap of fixed size, whose rare false hits cost
-some counting but change no result.
+send one small map for each prefix instead of every phrase.  The stripe of the
+empty prefix counts single words.
+
+Nearly all phrases are rare, so stripes leave them out.  A turn for each length
+tallies phrases by a short hash, and a bitmap of fixed size notes the places of
+those that may be frequent.  A phrase can only be frequent if it is so without
+its last word and without its first, so later turns tally few others.  False
+hits on the map cost some counting but change no result.
 
 The merged stripes give everything: phrases with their counts, the totals of
 their parts, and for each phrase the most frequent longer one that contains it.
@@ -15,9 +17,9 @@ their parts, and for each phrase the most frequent longer one that contains it.
 
 from __future__ import annotations
 
+import itertools
 import posixpath
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,10 @@ LONGEST = 5
 LEAST_COUNT = 100
 #: Phrases that are reported for each language.
 REPORTED = 2000
-#: Bits of the map of frequent phrases.
-MAP_BITS = 1 << 25
+#: Bits of a map of frequent phrases, and of the hashes that phrases are tallied by.
+MAP_BITS, PLACE_BITS = 1 << 25, 40
+#: Tallies that a task gathers before it sends them.
+TALLIES = 2_000_000
 #: Parts that a stripe is cut into by its next words; that of the empty prefix has every word.
 STRIPE_PARTS, WORD_PARTS = 8, 4096
 #: Parts that a language's phrases are ranked in before its whole ranking.
@@ -95,99 +99,111 @@ def text_hashes(column: pa.Array) -> np.ndarray:
     return hash_spans(data, offsets[:-1], offsets[1:])
 
 
-def _bit(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(MAP_BITS)).astype(np.int64)
+def _known(places: np.ndarray, frequent: bytes) -> np.ndarray:
+    """Whether the map of frequent phrases has these places' bits."""
+    bit = (places % MAP_BITS).astype(np.int64)
+    return (np.frombuffer(frequent, np.uint8)[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _stripes(size: int, frequent: bytes | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Stripes of all prefixes one word shorter than ``size``; ``frequent`` maps phrases of that shorter size."""
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.frombuffer(frequent, np.uint8) if frequent else None
-        for batch in pieces(batches):
-            phrases = Phrases(batch.column("lang"), batch.column("text"))
-            for _ in range(size):
-                prefixes = phrases.longer()
-            use = phrases.left >= size
-            if known is not None:
-                bit = _bit(prefixes)
-                maybe = (known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-                use &= maybe & np.append(maybe[1:], False)[: len(maybe)]
-            at = np.flatnonzero(use)
-            _, first, counts = np.unique(phrases.hashes[at], return_index=True, return_counts=True)
-            at = at[first]
-            if not len(at):
-                continue
-            part = (phrases.words[at + size - 1] % np.uint64(STRIPE_PARTS if size > 1 else WORD_PARTS)).astype(np.int32)
-            order = np.lexsort((part, prefixes[at]))
-            at, counts, part = at[order], counts[order], part[order]
-            heads = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (prefixes[at[1:]] != prefixes[at[:-1]])))
-            offsets = pa.array(np.append(heads, len(at)).astype(np.int32))
-            next_words = phrases.strings.take(pa.array(at + size - 1)).cast(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    phrases.langs.take(pa.array(phrases.text[at[heads]])),
-                    phrases.text_of(at[heads], size - 1).cast(pa.string()),
-                    pa.array(part[heads]),
-                    pa.ListArray.from_arrays(offsets, next_words),
-                    pa.ListArray.from_arrays(offsets, pa.array(counts)),
-                ],
-                ["lang", "prefix", "part", "next", "count"],
-            )
 
-    return run
+def _tallies(size: int, shorter: bytes | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often phrases of ``size`` words fall on each place; ``shorter`` maps those of one word less."""
 
+    def summed(held: list[np.ndarray]) -> np.ndarray:
+        places, counts = np.concatenate(held, axis=1)
+        order = np.argsort(places)
+        places, counts = places[order], counts[order]
+        heads = np.flatnonzero(np.append(True, np.diff(places) != 0)[: len(places)])
+        return np.stack([places[heads], np.add.reduceat(counts, heads)]) if len(heads) else np.empty((2, 0), np.int64)
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bit of each phrase (lang, phrase) in the map of frequent ones, from 1."""
-    for batch in batches:
-        if batch.num_rows:
-            phrases = Phrases(batch.column("lang"), batch.column("phrase"))
-            first = np.searchsorted(phrases.text, np.arange(batch.num_rows))
-            for _ in range(int(phrases.left[0])):
-                phrases.longer()
-            yield pa.RecordBatch.from_arrays([pa.array(_bit(phrases.hashes[first]) + 1)], ["place"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.empty((2, 0), np.int64)]
+        for batch in itertools.chain(pieces(batches), [None]):
+            if batch is not None:
+                phrases = Phrases(batch.column("lang"), batch.column("text"))
+                for _ in range(size):
+                    before = phrases.longer()
+                use = phrases.left >= size
+                if shorter is not None:
+                    maybe = _known(_places(before), shorter)
+                    use &= maybe & np.append(maybe[1:], False)[: len(maybe)]
+                held.append(np.stack(np.unique(_places(phrases.hashes[use]), return_counts=True)))
+            if batch is None or sum(x.shape[1] for x in held) > TALLIES:
+                held = [summed(held)]
+                if batch is None or held[0].shape[1] > TALLIES // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(held[0][0]), pa.array(held[0][1])], ["place", "count"])
+                    held = [np.empty((2, 0), np.int64)]
 
+    return run
 
-def _map(phrases: DataFrame) -> bytes:
-    """The bitmap of phrases of one size: at most ``MAP_BITS`` bits, however many there are."""
-    places = phrases.select("lang", "phrase").mapInArrow(_places, "place long")
-    number, bit = F.bitmap_bucket_number("place"), F.bitmap_bit_position("place")
+
+def _map(tallies: DataFrame) -> bytes:
+    """The bitmap of places with enough phrases: ``MAP_BITS`` bits, however many there are."""
+    places = tallies.groupBy("place").agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_COUNT)
+    bit = F.col("place") % MAP_BITS + 1  # buckets count from 1
     out = bytearray(MAP_BITS // 8)
-    for bucket, bits in places.groupBy(number.alias("bucket")).agg(F.bitmap_construct_agg(bit)).collect():
+    found = places.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("bit"))
+    for bucket, bits in found.groupBy("bucket").agg(F.bitmap_construct_agg("bit")).collect():
         out[(bucket - 1) * len(bits) : bucket * len(bits)] = bits
     return bytes(out)
 
 
+def _stripes(maps: list[bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Stripes of all prefixes, with the next words that make a phrase on the map of its size."""
+
+    def stripes(phrases: Phrases, prefixes: np.ndarray, size: int) -> pa.RecordBatch:
+        at = np.flatnonzero((phrases.left >= size) & _known(_places(phrases.hashes), maps[size - 1]))
+        _, first, counts = np.unique(phrases.hashes[at], return_index=True, return_counts=True)
+        at = at[first]
+        part = (phrases.words[at + size - 1] % np.uint64(STRIPE_PARTS if size > 1 else WORD_PARTS)).astype(np.int32)
+        order = np.lexsort((part, prefixes[at]))
+        at, counts, part = at[order], counts[order], part[order]
+        heads = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (prefixes[at[1:]] != prefixes[at[:-1]]))[: len(at)])
+        next_words = phrases.strings.take(pa.array(at + size - 1))
+        return _rows(phrases.langs.take(pa.array(phrases.text[at[heads]])), phrases.text_of(at[heads], size - 1), part[heads], np.append(heads, len(at)), next_words, counts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            phrases = Phrases(batch.column("lang"), batch.column("text"))
+            langs, words = np.unique(phrases.hashes, return_counts=True)  # no words yet: one hash a language
+            first = np.searchsorted(np.sort(phrases.hashes), langs)
+            some = phrases.text[np.argsort(phrases.hashes, kind="stable")[first]]
+            none = [""] * len(langs)
+            # The total of the empty prefix stands where a next word would.
+            yield _rows(phrases.langs.take(pa.array(some)), pa.array(none, pa.string()), np.full(len(langs), -1), np.arange(len(langs) + 1), pa.nulls(len(langs), pa.string()), words)
+            for size in range(1, len(maps) + 1):
+                prefixes = phrases.longer()
+                yield stripes(phrases, prefixes, size)
+
+    return run
+
+
+def _rows(langs: pa.Array, prefixes: pa.Array, part: np.ndarray, offsets: np.ndarray, next_words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    offsets = pa.array(offsets.astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, x) for x in (next_words.cast(pa.string()), pa.array(counts.astype(np.int64)))]
+    return pa.RecordBatch.from_arrays([langs, prefixes.cast(pa.string()), pa.array(part.astype(np.int32)), *lists], ["lang", "prefix", "part", "next", "count"])
+
 
 def _counted(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merged stripes as rows lang, prefix, phrase and count, and lang with its number of words, ``n``."""
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "collocations", "stripes")
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    levels, frequent = [], None
+    maps: list[bytes] = []
     for size in range(1, LONGEST + 1):
-        sent = rows.mapInArrow(_stripes(size, frequent), "lang string, prefix string, part int, next array<string>, count array<long>")
-        key = ["lang", "prefix", "part"]
-        entries = sent.repartition(*key).select(*key, F.inline(F.arrays_zip("next", "count")))
-        merged = entries.groupBy(*key, "next").agg(F.sum("count").alias("count"))
-        path = posixpath.join(folder, str(size))
-        if size == 1:
-            # Rare words count towards the total too: one row holds those of a part.
-            rare = F.when(F.col("count") >= LEAST_COUNT, F.col("next"))
-            merged = merged.groupBy(*key, rare.alias("next")).agg(F.sum("count").alias("count"))
-        else:
-            merged = merged.where(F.col("count") >= LEAST_COUNT)
-        phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-        merged.select("lang", "prefix", F.when(F.col("next").isNotNull(), phrase).alias("phrase"), "count").write.parquet(path)
-        level = spark.read.parquet(path)
-        if size == 1:
-            totals, level = level.groupBy("lang").agg(F.sum("count").alias("n")), level.where("phrase IS NOT NULL")
-        levels.append(level)
-        if level.isEmpty():
+        maps.append(_map(rows.mapInArrow(_tallies(size, maps[-1] if maps else None), "place long, count long")))
+        if not any(maps[-1]):
             break
-        if size < LONGEST:
-            frequent = _map(level)
-    return reduce(DataFrame.union, levels), totals
+    sent = rows.mapInArrow(_stripes(maps), "lang string, prefix string, part int, next array<string>, count array<long>")
+    key = ["lang", "prefix", "part"]
+    entries = sent.repartition(*key).select(*key, F.inline(F.arrays_zip("next", "count")))
+    merged = entries.groupBy(*key, "next").agg(F.sum("count").alias("count")).where((F.col("count") >= LEAST_COUNT) | F.col("next").isNull())
+    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat(F.col("prefix"), F.lit(" "), F.col("next")))
+    path = posixpath.join(run_folder(docs.sparkSession, "collocations", "stripes"), "merged")
+    merged.select("lang", "prefix", phrase.alias("phrase"), "count").write.parquet(path)
+    stripes = docs.sparkSession.read.parquet(path)
+    return stripes.where("phrase IS NOT NULL"), stripes.where("phrase IS NULL").select("lang", F.col("count").alias("n"))
 
 
 def collocations(docs: DataFrame) -> DataFrame:
