@@ -37,8 +37,8 @@ from farebox.session import run_folder
 
 #: Links that a task gathers before it spills them as runs.
 SPILL_LINKS = 4_000_000
-#: Parts that ids of the second tokenizer are dealt into, at most.
-MOST_PARTS = 64
+#: Parts that ids of the second tokenizer are dealt into.
+PARTS = 32
 _ID_BITS, _DOC_BITS = 16, 24
 
 _TEXTS = "chunk long, doc int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -166,14 +166,14 @@ def _unpack(data: bytes, columns: int) -> np.ndarray:
     return rows
 
 
-def _spill(links: np.ndarray, chunk: int, parts: int) -> pa.RecordBatch:
+def _spill(links: np.ndarray, chunk: int) -> pa.RecordBatch:
     """Runs of (pair, document) records, one a part; pairs are in the order of the second tokenizer's ids."""
     records, counts = np.unique(links, return_counts=True)
     pairs, docs = records >> _DOC_BITS, records & ((1 << _DOC_BITS) - 1)
-    part = (pairs >> _ID_BITS) % parts
+    part = (pairs >> _ID_BITS) % PARTS
     order = np.argsort(part, kind="stable")
     pairs, docs, counts = pairs[order], docs[order], counts[order]
-    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    bounds = np.searchsorted(part[order], np.arange(PARTS + 1))
     rows: dict[str, list] = {"part": [], "pairs": [], "records": []}
     for i, (x, y) in enumerate(itertools.pairwise(bounds)):
         if x < y:
@@ -184,7 +184,7 @@ def _spill(links: np.ndarray, chunk: int, parts: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"chunk": pa.array([chunk] * len(rows["part"]), pa.int64()), "part": pa.array(rows["part"], pa.int32()), "pairs": rows["pairs"], "records": rows["records"]})
 
 
-def _align(folder: str, parts: int):
+def _align(folder: str):
     text_names, run_names = ([c.split()[0] for c in s.split(", ")] for s in (_TEXTS, _RUNS))
     schema = pa.schema([("chunk", pa.int64()), ("doc", pa.int32()), *((c, pa.int64()) for c in text_names[2:-1]), ("groups_sha256", pa.string()), ("part", pa.int32()), ("pairs", pa.binary()), ("records", pa.binary())])
 
@@ -199,7 +199,7 @@ def _align(folder: str, parts: int):
             texts = Aligned(batch.column("text"), folder)
             per_text = np.diff(texts.first)
             if held and (size + per_text.sum() > SPILL_LINKS or docs + len(per_text) > 1 << _DOC_BITS):
-                yield filled(_spill(np.concatenate(held), chunk, parts))
+                yield filled(_spill(np.concatenate(held), chunk))
                 chunk, docs, held, size = chunk + 1, 0, [], 0
             doc = docs + np.repeat(np.arange(len(per_text)), per_text)
             held.append(((texts.b[texts.b_last] << _ID_BITS | texts.a[texts.a_last]) << _DOC_BITS) | doc)
@@ -208,7 +208,7 @@ def _align(folder: str, parts: int):
             yield filled(pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], text_names))
             docs, size = docs + len(per_text), size + int(per_text.sum())
         if held:
-            yield filled(_spill(np.concatenate(held), chunk, parts))
+            yield filled(_spill(np.concatenate(held), chunk))
 
     return run, f"{_TEXTS}, {_RUNS}"
 
@@ -267,9 +267,8 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     """
     spark, folder = docs.sparkSession, tokenizer_dir or os.environ["TOKENIZER_DIR"]
     path = posixpath.join(run_folder(spark, "alignment", "runs"), "table")
-    parts = min(MOST_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows.mapInArrow(*_align(folder, parts)).write.parquet(path)
+    rows.mapInArrow(*_align(folder)).write.parquet(path)
     table = spark.read.parquet(path)
     texts = table.where("doc IS NOT NULL").select(*(c.split()[0] for c in _TEXTS.split(", ")))
     runs = table.where("part IS NOT NULL").select("chunk", "part", "pairs", "records")
