@@ -53,6 +53,12 @@ def hour_of_day(ts: str | Column) -> Column:
     return F.hour(col_of(ts))
 
 
+def hour_start(ts: str | Column) -> Column:
+    """The first instant of a wall-clock hour; no zone takes part, unlike in ``date_trunc``."""
+    ts = col_of(ts)
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
+
+
 def day_of_week(ts: str | Column) -> Column:
     """Day of week numbered Sunday 0 to Saturday 6.
 

@@ -118,8 +118,8 @@ def rounded_count(c: str | Column) -> Column:
     return F.when(is_missing(c), F.lit(MISSING_SENTINEL)).otherwise(F.round(c, 0).cast("int"))
 
 
-def to_stored_columns(df: DataFrame, payment_on_null: str | int = "error") -> DataFrame:
-    """Project surviving raw rows onto the stored schema, with strict casts.
+def to_stored_columns(df: DataFrame, payment_on_null: str | int = "error", extra: Sequence[str] = ()) -> DataFrame:
+    """Project surviving raw rows onto the stored schema, with strict casts, then the ``extra`` columns.
 
     passenger_count: missing -> -1, else rounded; payment_type: INT, failing
     on NULL or overflow; NaN in the other double columns becomes NULL.
@@ -137,7 +137,7 @@ def to_stored_columns(df: DataFrame, payment_on_null: str | int = "error") -> Da
         "pu_location_id": F.col("PULocationID").cast("int"),
         "do_location_id": F.col("DOLocationID").cast("int"),
     }
-    return df.select([exprs[f.name].alias(f.name) for f in STORED_SCHEMA.fields])
+    return df.select([exprs[f.name].alias(f.name) for f in STORED_SCHEMA.fields] + list(extra))
 
 
 def clean_trips(
@@ -174,18 +174,16 @@ def keep_first_by_position(df: DataFrame, keys: Sequence[str] = tuple(RAW_KEY),
     return df.join(first_positions(df, keys, position), position, "left_semi")
 
 
-def require_payment_types(raw: DataFrame, keys: Sequence[str] = tuple(RAW_KEY), position: str = "row_position") -> None:
-    """Fail if a row that the cleaning keeps has a NULL or out-of-range payment type.
+def _clean_firsts(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """:func:`first_positions`, failing if the cleaning keeps a first row with an unusable payment type.
 
-    Only if some row could be such a one are the keys' first rows looked up.
+    The check is part of the aggregate that finds the first rows, so it needs
+    no read of its own and also holds for reports that drop the column.
     """
-    bad = payment_type_unusable() & fare_ok() & interval_ok()
-    if raw.where(bad).isEmpty():
-        return
-    firsts = raw.groupBy(*keys).agg(F.min_by(F.coalesce(bad, F.lit(False)), F.col(position)).alias("_bad"))
-    n = firsts.where("_bad").count()
-    if n:
-        raise ValueError(f"{n} cleaned rows have a payment_type that is NULL or out of range for int")
+    bad = F.coalesce(payment_type_unusable() & fare_ok() & interval_ok(), F.lit(False))
+    firsts = df.groupBy(*keys).agg(F.min(position).alias(position), F.min_by(bad, F.col(position)).alias("_bad"))
+    message = F.lit("a cleaned row's payment_type is NULL or out of range for int")
+    return firsts.where(F.when(F.col("_bad"), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))).select(position)
 
 
 def clean_trips_by_position(
@@ -195,7 +193,8 @@ def clean_trips_by_position(
     payment_on_null: str | int = "error",
 ) -> DataFrame:
     """:func:`clean_trips` for rows with a unique long file position (see ``with_row_position``)."""
-    first = keep_first_by_position(raw, keys, position)
+    firsts = _clean_firsts(raw, keys, position) if payment_on_null == "error" else first_positions(raw, keys, position)
+    first = raw.join(firsts, position, "left_semi")
     valid = first.filter(fare_ok("fare_amount") & interval_ok("tpep_pickup_datetime", "tpep_dropoff_datetime"))
     return to_stored_columns(valid, payment_on_null)
 

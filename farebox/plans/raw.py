@@ -19,7 +19,6 @@ from farebox.operators.cleaning import (
     interval_ok,
     keep_first_by_position,
     rejected_rows,
-    require_payment_types,
 )
 from farebox.operators.profiling import null_counts, preview_rows, profile_numeric, table_shape
 from farebox.operators.relational import top_k
@@ -66,14 +65,11 @@ def read_loadable(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
 
 
 def cleaned_from_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """Clean the raw files, failing at once on an unusable schema or payment type.
+    """Clean the raw files, failing at once on an unusable schema.
 
-    The payment types are checked here, since Spark drops the check inside
-    the column for reports that don't read it.
+    An unusable payment type fails whatever is computed from the result.
     """
-    raw = with_row_position(read_loadable(spark, paths))
-    require_payment_types(raw)
-    return clean_trips_by_position(raw)
+    return clean_trips_by_position(with_row_position(read_loadable(spark, paths)))
 
 
 def dedup_raw(raw: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from farebox.functions import (
 from farebox.operators.profiling import profile_numeric
 from farebox.operators.quantiles import exact_quantiles
 from farebox.operators.relational import average_by, count_by, top_k
+from farebox.operators.running import in_progress
 from farebox.plans import read_stored, read_zones
 from farebox.plans.sql import (
     duck_payment_label,
@@ -100,6 +101,12 @@ def top_routes(trips: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def trips_in_progress(trips: DataFrame) -> DataFrame:
+    """Per clock hour: the most trips under way at once, and the hours driven with passengers."""
+    busy = in_progress(trips, "pickup_datetime", "dropoff_datetime")
+    return busy.select(F.col("hour").alias("hour_start"), F.col("peak").alias("peak_trips"), F.col("hours").alias("trip_hours"))
+
+
 # --- hourly, daily and payment reports ----------------------------------------------
 
 
@@ -398,6 +405,10 @@ def validate_stored_trips(trips: DataFrame) -> DataFrame:
 # --- entry points: (spark, data_dir) -> DataFrame ------------------------------------
 
 
+def trips_in_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips_in_progress(read_stored(spark, data_dir))
+
+
 def top_pickup_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_pickup_zones(read_stored(spark, data_dir))
 

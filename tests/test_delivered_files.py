@@ -54,8 +54,8 @@ def test_files_with_other_number_types_load_together(spark, sf001, scratch_dir):
 
 def test_unusable_payment_type_fails_reports_that_do_not_read_it(spark, sf001, odd_dir, scratch_dir):
     for job in (raw.clean_trips_job, raw.top_pickup_zones_from_raw_job, raw.hourly_fare_tip_from_raw_job, raw.hourly_fare_tip_by_month_job):
-        with pytest.raises(ValueError, match="payment_type"):
-            job(spark, odd_dir)
+        with pytest.raises(Exception, match="payment_type is NULL"):
+            job(spark, odd_dir).collect()
     # A row that the cleaning drops may lack it.
     trips = month(sf001)
     fares, at = trips["fare_amount"], trips.schema.get_field_index("payment_type")
