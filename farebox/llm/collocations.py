@@ -40,6 +40,8 @@ REPORTED = 2000
 MAP_BITS, PLACE_BITS = 1 << 25, 40
 #: Tallies that a task gathers before it sends them.
 TALLIES = 2_000_000
+#: Phrases of stripes that a task gathers before it sends them.
+ENTRIES = 1_000_000
 #: Parts that a stripe is cut into by its next words; that of the empty prefix has every word.
 STRIPE_PARTS, WORD_PARTS = 8, 4096
 #: Parts that a language's phrases are ranked in before its whole ranking.
@@ -151,42 +153,64 @@ def _map(tallies: DataFrame) -> bytes:
     return bytes(out)
 
 
+def _found(phrases: Phrases, prefixes: np.ndarray, frequent: bytes) -> pa.Table:
+    """The phrases that are on the map of their size, each once: prefix, next word and count."""
+    size = phrases.size
+    at = np.flatnonzero((phrases.left >= size) & _known(_places(phrases.hashes), frequent))
+    own, first, counts = np.unique(phrases.hashes[at], return_index=True, return_counts=True)
+    at = at[first]
+    part = phrases.words[at + size - 1] % np.uint64(STRIPE_PARTS if size > 1 else WORD_PARTS)
+    return _entries(phrases.langs.take(pa.array(phrases.text[at])), phrases.text_of(at, size - 1), phrases.strings.take(pa.array(at + size - 1)), part, prefixes[at], own, counts)
+
+
+def _totals(phrases: Phrases) -> pa.Table:
+    """Each language's number of words, which stands as that of the empty prefix without a next word."""
+    own, first, counts = np.unique(phrases.hashes, return_index=True, return_counts=True)  # no words yet: one hash a language
+    none = pa.nulls(len(own), pa.large_string())
+    return _entries(phrases.langs.take(pa.array(phrases.text[first])), pa.array([""] * len(own)), none, np.full(len(own), -1), own, own, counts)
+
+
+def _entries(lang: pa.Array, prefix: pa.Array, next_word: pa.Array, part: np.ndarray, *numbers: np.ndarray) -> pa.Table:
+    texts = {"lang": lang.cast(pa.large_string()), "prefix": prefix.cast(pa.large_string()), "next": next_word}
+    return pa.table(texts | {"part": part.astype(np.int32)} | dict(zip(("stripe", "phrase", "count"), numbers)))
+
+
 def _stripes(maps: list[bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Stripes of all prefixes, with the next words that make a phrase on the map of its size."""
 
-    def stripes(phrases: Phrases, prefixes: np.ndarray, size: int) -> pa.RecordBatch:
-        at = np.flatnonzero((phrases.left >= size) & _known(_places(phrases.hashes), maps[size - 1]))
-        _, first, counts = np.unique(phrases.hashes[at], return_index=True, return_counts=True)
-        at = at[first]
-        part = (phrases.words[at + size - 1] % np.uint64(STRIPE_PARTS if size > 1 else WORD_PARTS)).astype(np.int32)
-        order = np.lexsort((part, prefixes[at]))
-        at, counts, part = at[order], counts[order], part[order]
-        heads = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (prefixes[at[1:]] != prefixes[at[:-1]]))[: len(at)])
-        next_words = phrases.strings.take(pa.array(at + size - 1))
-        return _rows(phrases.langs.take(pa.array(phrases.text[at[heads]])), phrases.text_of(at[heads], size - 1), part[heads], np.append(heads, len(at)), next_words, counts)
+    def merged(held: list[pa.Table]) -> pa.RecordBatch:
+        """Add up equal phrases, and gather those of one prefix and part in a stripe."""
+        entries = pa.concat_tables(held)
+        _, first, same = np.unique(entries["phrase"].to_numpy(), return_index=True, return_inverse=True)
+        counts = np.bincount(same, entries["count"].to_numpy()).astype(np.int64)
+        stripe, part = entries["stripe"].to_numpy()[first], entries["part"].to_numpy()[first]
+        order = np.lexsort((part, stripe))
+        stripe, part = stripe[order], part[order]
+        heads = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (stripe[1:] != stripe[:-1])))
+        texts = entries.select(["lang", "prefix"]).take(first[order[heads]]).combine_chunks()
+        offsets = pa.array(np.append(heads, len(order)).astype(np.int32))
+        next_words = entries["next"].take(pa.array(first[order])).combine_chunks().cast(pa.string())
+        lists = [pa.ListArray.from_arrays(offsets, x) for x in (next_words, pa.array(counts[order]))]
+        columns = [*(c.combine_chunks().cast(pa.string()) for c in texts.columns), pa.array(part[heads]), *lists]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "part", "next", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for batch in pieces(batches):
             phrases = Phrases(batch.column("lang"), batch.column("text"))
-            langs, words = np.unique(phrases.hashes, return_counts=True)  # no words yet: one hash a language
-            first = np.searchsorted(np.sort(phrases.hashes), langs)
-            some = phrases.text[np.argsort(phrases.hashes, kind="stable")[first]]
-            none = [""] * len(langs)
-            # The total of the empty prefix stands where a next word would.
-            yield _rows(phrases.langs.take(pa.array(some)), pa.array(none, pa.string()), np.full(len(langs), -1), np.arange(len(langs) + 1), pa.nulls(len(langs), pa.string()), words)
-            for size in range(1, len(maps) + 1):
+            held.append(_totals(phrases))
+            for frequent in maps:
                 prefixes = phrases.longer()
-                yield stripes(phrases, prefixes, size)
+                held.append(_found(phrases, prefixes, frequent))
+            if sum(x.num_rows for x in held) > ENTRIES:
+                yield merged(held)
+                held = []
+        if sum(x.num_rows for x in held):
+            yield merged(held)
 
     return run
 
 
-def _rows(langs: pa.Array, prefixes: pa.Array, part: np.ndarray, offsets: np.ndarray, next_words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    offsets = pa.array(offsets.astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, x) for x in (next_words.cast(pa.string()), pa.array(counts.astype(np.int64)))]
-    return pa.RecordBatch.from_arrays([langs, prefixes.cast(pa.string()), pa.array(part.astype(np.int32)), *lists], ["lang", "prefix", "part", "next", "count"])
-
-
 def _counted(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merged stripes as rows lang, prefix, phrase and count, and lang with its number of words, ``n``."""
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
