@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,32 +51,30 @@ def sure_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _near(part: Span, others: list[Span], starts: list[int], longest: int) -> bool:
-    """Whether one of ``others`` (by start) overlaps ``part`` widened by the scope."""
-    low = bisect_left(starts, part[0] - SCOPE_CHARS - longest)
-    return any(others[i][2] >= part[0] - SCOPE_CHARS for i in range(low, bisect_right(starts, part[2] + SCOPE_CHARS)))
+def _meeting(parts: list[Span], others: list[Span], reach: int = 0, meet: bool = True) -> list[Span]:
+    """The interval join: those of ``parts`` that do, or don't, overlap one of ``others`` when widened by ``reach``.
 
-
-def _reached(parts: list[Span], others: list[Span]) -> list[Span]:
-    """The interval join: those of ``parts`` with one of ``others`` in scope."""
+    Of the others that start before a part's end, the one that ends last
+    decides, so a running maximum of their ends answers for all of them.
+    """
     others = sorted(others)
-    starts, longest = [x[0] for x in others], max((x[2] - x[0] for x in others), default=0)
-    return [x for x in parts if others and _near(x, others, starts, longest)]
+    starts, ends = [x[0] for x in others], [0, *accumulate((x[2] for x in others), max)]
+    return [x for x in parts if (ends[bisect_left(starts, x[2] + reach)] > max(x[0] - reach, 0)) == meet]
 
 
 def linked_spans(text: str, sure: list[Span]) -> list[Span]:
     """Weak parts that complement others of the same text."""
-    taken = lambda x, by: any(a < x[2] and x[0] < b for a, _, b in by)
-    find = lambda kind, pattern, by=sure: [x for m in pattern.finditer(text) if not taken(x := (m.start(), kind, m.end()), by)]
+    find = lambda kind, pattern, taken=sure: _meeting([(m.start(), kind, m.end()) for m in pattern.finditer(text)], taken, meet=False)
+    reached = lambda parts, others: _meeting(parts, others, SCOPE_CHARS + 1)  # one more, so that the scope's last character counts
     logins = find(3, _LOGIN)
     identifiers = logins + [x for x in sure if x[1] == 1]
     if not identifiers:
         return []
-    keys = _reached(find(4, _KEY), identifiers)
-    values = _reached(find(6, _VALUE, sure + logins + keys), identifiers)
+    keys = reached(find(4, _KEY), identifiers)
+    values = reached(find(6, _VALUE, sure + logins + keys), identifiers)
     secrets = keys + values + [x for x in sure if x[1] != 1]
-    logins = _reached(logins, secrets)
-    endpoints = _reached(_reached(find(5, _ENDPOINT), identifiers), secrets) if secrets else []
+    logins = reached(logins, secrets)
+    endpoints = reached(reached(find(5, _ENDPOINT), identifiers), secrets)
     return logins + keys + endpoints + values
 
 
