@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +144,68 @@ def test_similar_lines_of_all_lengths_go(spark):
     assert all(found[i] == (text if i % 3 == 0 else "") for i, text, *_ in rows)
 
 
+def test_repeated_lines_match_brute_force(spark):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a):
+            before, row[0] = row[0], i + 1
+            for j, y in enumerate(b):
+                before, row[j + 1] = row[j + 1], min(row[j + 1] + 1, row[j] + 1, before + (x != y))
+        return row[-1]
+
+    draws, lines = random.Random(11), []
+    shared = [f"s{k}" for k in range(8)]  # stands in many unlike lines too
+    for _ in range(70):
+        line = [f"w{draws.randrange(3000)}" for _ in range(draws.choice([4, 7, 10, 12, 25, 30]))]
+        line = line + shared if draws.random() < 0.4 else line
+        lines.append(line)
+        for _ in range(2):
+            line = list(line)  # changes add up, so ends of a group can be unlike
+            for _ in range(draws.randrange(1 + len(line) // 8)):
+                at = draws.randrange(len(line))
+                line[at : at + 1] = draws.choice([[], ["new"], [line[at], "more"]])
+            lines.append(line)
+    draws.shuffle(lines)
+    group = list(range(len(lines)))
+    for i, j in itertools.combinations(range(len(lines)), 2):
+        a, b = lines[i], lines[j]
+        longest = max(len(a), len(b))
+        if 10 * min(len(a), len(b)) >= 9 * longest and 10 * (longest - distance(a, b)) >= 9 * longest:
+            old, new = max(group[i], group[j]), min(group[i], group[j])
+            group = [new if g == old else g for g in group]
+    rows = [(i, " ".join(line), None, None) for i, line in enumerate(lines)]
+    found = {r.doc_id for r in linededup.drop_repeated_lines(documents(spark, rows)).where("text <> ''").collect()}
+    assert found == set(group) and len(found) < 150
+
+
+def test_short_lines_go_if_asked(spark):
+    docs = documents(spark, [(1, "ab\nab\n\n", None, None), (2, "ab", None, None)])
+    found = {r.doc_id: r.text for r in linededup.drop_repeated_lines(docs, least_words=1).collect()}
+    assert found == {1: "ab\n\n", 2: ""}
+
+
+def test_runs_in_very_many_lines_stay_linked(monkeypatch):
+    draws = random.Random(12)
+    texts = [" ".join(["the", "same", "five", "words", "here", *(f"w{draws.randrange(40)}" for _ in range(7))]) for _ in range(300)]
+    rows = np.concatenate([np.stack([c.to_numpy() for c in b.columns]) for b in linededup._runs(iter([pa.record_batch({"text": texts})]))], axis=1)
+    rows = rows[:, np.argsort(rows[0], kind="stable")]
+
+    def groups(size):
+        batches = (pa.RecordBatch.from_arrays([pa.array(x) for x in rows[:, i : i + size]], ["key", "print", "size"]) for i in range(0, rows.shape[1], size))
+        root = {}
+        for a, b in ((a, b) for batch in linededup._shared(batches) for a, b in zip(*(c.to_pylist() for c in batch.columns))):
+            one, two = root.setdefault(a, a), root.setdefault(b, b)
+            root = {x: min(one, two) if r in (one, two) else r for x, r in root.items()}
+        return root
+
+    exact = groups(10_000)
+    assert groups(7) == exact
+    monkeypatch.setattr(linededup, "RUN_LINES", 20)
+    crowded = groups(7)
+    assert all(crowded[x] == crowded[first] for x, first in exact.items())
+    assert len(crowded) > len(exact) and len(set(crowded.values())) < 20
+
+
 def test_rows_of_other_figures_stay(spark):
     texts = ["12 34 56\n78 90 11\n12 34 56", "-1.5 2 3", "1 5.2 3", "1.5 2 3.", "7 8 9", "2024-01-05 closed early", "2024-01-06 closed early"]
     found = linededup.drop_repeated_lines(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])).orderBy("doc_id").collect()
