@@ -191,7 +191,7 @@ def test_runs_in_very_many_lines_stay_linked(monkeypatch):
     rows = rows[:, np.argsort(rows[0], kind="stable")]
 
     def groups(size):
-        batches = (pa.RecordBatch.from_arrays([pa.array(x) for x in rows[:, i : i + size]], ["key", "print", "size"]) for i in range(0, rows.shape[1], size))
+        batches = (pa.RecordBatch.from_arrays([pa.array(x) for x in rows[:, i : i + size]], ["key", "print", "more"]) for i in range(0, rows.shape[1], size))
         root = {}
         for a, b in ((a, b) for batch in linededup._shared(batches) for a, b in zip(*(c.to_pylist() for c in batch.columns))):
             one, two = root.setdefault(a, a), root.setdefault(b, b)
