@@ -186,7 +186,8 @@ def test_short_lines_go_if_asked(spark):
 
 def test_runs_in_very_many_lines_stay_linked(monkeypatch):
     draws = random.Random(12)
-    texts = [" ".join(["the", "same", "five", "words", "here", *(f"w{draws.randrange(40)}" for _ in range(7))]) for _ in range(300)]
+    ends = [" ".join(f"w{draws.randrange(10**6)}" for _ in range(20)) for _ in range(150)]
+    texts = [f"the same five words here {x} {last}" for x in ends for last in ("one", "two")]
     rows = np.concatenate([np.stack([c.to_numpy() for c in b.columns]) for b in linededup._runs(iter([pa.record_batch({"text": texts})]))], axis=1)
     rows = rows[:, np.argsort(rows[0], kind="stable")]
 
@@ -203,7 +204,7 @@ def test_runs_in_very_many_lines_stay_linked(monkeypatch):
     monkeypatch.setattr(linededup, "RUN_LINES", 20)
     crowded = groups(7)
     assert all(crowded[x] == crowded[first] for x, first in exact.items())
-    assert len(crowded) > len(exact) and len(set(crowded.values())) < 20
+    assert len(set(crowded.values())) < len(set(exact.values()))
 
 
 def test_rows_of_other_figures_stay(spark):
