@@ -277,6 +277,8 @@ def test_token_files_and_packing_keep_every_id(spark, corpus, tokenizer_dir, nam
     path = os.path.join(tokenizer_dir, name)
     tokenizer = Tokenizer.from_file(path)
     ids = lambda text: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, encoding.END_ID], "<u4").tobytes()
+    marked = ["one<|endoftext|>two", "<|ENDOFTEXT|> in capitals", "plain words", "ends <|endoftext|>"]  # added tokens have ids of their own
+    corpus = corpus + [(700 + i, t, None, None) for i, t in enumerate(marked)]
     wanted = sorted((r[0], ids(r[1])) for r in corpus)
     found = encoding.read_tokens(encoding.write_tokens(documents(spark, corpus), path)).orderBy("start").collect()
     assert [(r.doc_id, bytes(r.ids)) for r in found] == wanted
