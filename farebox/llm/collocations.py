@@ -39,9 +39,11 @@ REPORTED = 2000
 #: Bits of a map of frequent phrases, and of the hashes that phrases are tallied by.
 MAP_BITS, PLACE_BITS = 1 << 25, 40
 #: Tallies that a task gathers before it sends them.
-TALLIES = 2_000_000
+TALLIES = 500_000
 #: Phrases of stripes that a task gathers before it sends them.
-ENTRIES = 1_000_000
+ENTRIES = 300_000
+#: Bytes of text that a task handles at once.
+PIECE = 1 << 20
 #: Parts that a stripe is cut into by its next words; that of the empty prefix has every word.
 STRIPE_PARTS, WORD_PARTS = 8, 4096
 #: Parts that a language's phrases are ranked in before its whole ranking.
@@ -123,7 +125,7 @@ def _tallies(size: int, shorter: bytes | None) -> Callable[[Iterator[pa.RecordBa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty((2, 0), np.int64)]
-        for batch in itertools.chain(pieces(batches), [None]):
+        for batch in itertools.chain(pieces(batches, size=PIECE), [None]):
             if batch is not None:
                 phrases = Phrases(batch.column("lang"), batch.column("text"))
                 for _ in range(size):
@@ -196,7 +198,7 @@ def _stripes(maps: list[bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=PIECE):
             phrases = Phrases(batch.column("lang"), batch.column("text"))
             held.append(_totals(phrases))
             for frequent in maps:

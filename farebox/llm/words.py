@@ -109,15 +109,15 @@ def words_between(data: np.ndarray, offsets: np.ndarray, table: bytes = LOWER) -
     return Words(hash_spans(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``PIECE_BYTES`` of text, so that memory stays bounded."""
+def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that memory stays bounded."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = text_bytes(batch.column(text))
         at = 0
         while at < batch.num_rows:
-            to = int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1
+            to = int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1
             to = min(max(to, at + 1), batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
