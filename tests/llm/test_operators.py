@@ -82,6 +82,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
 
 
+def test_nearest_vectors_of_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(knn, "GROUP_QUERIES", 8)
+    draws = np.random.default_rng(1)
+    centres = 200 * np.eye(5, dtype=int)  # clusters, so that groups leave data out
+    vectors = {i: (centres[i % 5] + draws.integers(-3, 4, 5)).tolist() for i in range(400)}
+    found = knn.top_k(spark.createDataFrame([*vectors.items()], "vec_id long, vector array<long>"), "vec_id % 8 = 0").collect()
+    wanted = set()
+    for q in range(0, 400, 8):
+        best = sorted((-int(np.dot(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:5]
+        wanted |= {(q, n + 1, i, -score) for n, (score, i) in enumerate(best)}
+    assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
+
+
 def test_mix_meets_targets(spark):
     draws = random.Random(5)
     rows = [(i, sentence(draws, draws.randrange(5, 15)), None, "a" if i % 3 else ["b", "c", None][i // 3 % 3]) for i in range(3000)]
