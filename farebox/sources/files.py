@@ -11,8 +11,9 @@ the files are split into tasks.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -30,6 +31,8 @@ POSITION_COLUMNS = [FILE_PATH, ROW_INDEX]
 # Largest number of input files whose offset table is broadcast; one small
 # row per file.  Beyond it the offsets are joined with a shuffle.
 MAX_BROADCAST_FILES = 200_000
+#: Footers that Spark's own reader is asked for at the same time.
+FOOTERS_AT_ONCE = 16
 
 
 def scan_parquet(spark: SparkSession, paths: str | Iterable[str], schema: T.StructType | None = None) -> DataFrame:
@@ -62,15 +65,21 @@ def scan_by_schema(spark: SparkSession, paths: str | Iterable[str]) -> list[Data
     """Scans of the Parquet files, one for each schema that occurs among them.
 
     Spark takes the schema of one file for all, so a column that another file
-    lacks would read as NULL.  Footers are read in tasks, and only if there is
-    more than one file.
+    lacks would read as NULL.  Footers are read only if there is more than one
+    file: in tasks from mounted folders, and by Spark's own reader from object
+    stores and other file systems, whose access only Spark's settings know.
     """
     whole = scan_parquet(spark, paths)
     files = whole.inputFiles()
     if len(files) < 2:
         return [whole]
-    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
-    footers = listed.mapInArrow(_footers, "file string, columns string")
+    if all(urlsplit(f).scheme == "file" for f in files):
+        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+        footers = listed.mapInArrow(_footers, "file string, columns string")
+    else:
+        columns = lambda f: (f, spark.read.parquet(unquote(f)).schema.simpleString())
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            footers = spark.createDataFrame(list(pool.map(columns, files)), "file string, columns string")
     groups = footers.groupBy("columns").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files").collect()
     return [whole] if len(groups) == 1 else [scan_parquet(spark, [unquote(f) for f in g["files"]]) for g in groups]
 

@@ -29,6 +29,20 @@ def deliver(folder: str, *tables: pa.Table) -> str:
     return path
 
 
+def test_files_that_only_spark_can_reach(spark, sf001, scratch_dir):
+    trips = month(sf001)
+    path = deliver(scratch_dir, trips.slice(0, 100), trips.slice(100))
+    # A mount table of Hadoop's own stands for an object store.
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.store.link./month", f"file://{path}")
+    far = raw.cleaned_from_files(spark, "viewfs://store/month")
+    near = raw.cleaned_from_files(spark, path)
+    assert near.count() > 0 and far.exceptAll(near).count() == 0 == near.exceptAll(far).count()
+    pq.write_table(trips.slice(0, 10).drop(["fare_amount"]), os.path.join(path, "part 2.parquet"))
+    with pytest.raises(ValueError, match="part%202.*fare_amount"):
+        raw.cleaned_from_files(spark, "viewfs://store/month")
+
+
 def test_a_file_without_a_required_column_fails_by_name(spark, sf001, scratch_dir):
     trips = month(sf001)
     path = deliver(scratch_dir, trips.slice(0, 100), trips.slice(100).drop(["fare_amount"]))
