@@ -181,8 +181,17 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def arrow_path(path: str) -> str:
+    """Arrow's name for a path of Spark's: object stores lose the suffix of Hadoop's client, ``dbfs:`` is a mount."""
+    scheme, _, rest = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    return f"/dbfs/{rest.lstrip('/')}" if scheme == "dbfs" else path
+
+
 def _file(uri: str, ending: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri + ending) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri + ending)
+    path = arrow_path(uri) + ending
+    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
 def _writer(folder: str, tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

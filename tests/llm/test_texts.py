@@ -2,6 +2,7 @@ import random
 
 import pyarrow as pa
 
+from farebox.llm.encoding import arrow_path
 from farebox.llm.linededup import edit_distance, line_keys, lines_of
 from farebox.llm.secrets import KINDS, linked_spans, sure_spans
 from farebox.llm.words import words_of
@@ -48,3 +49,9 @@ def test_linked_spans_of_settings():
     assert found(f"MYSQL_USER: robin {key}") == [("login", "USER: robin"), ("key", key)]
     assert found(f"aws_access_key_id = ASIAMADEUP\naws_secret_access_key = {key}") == [("login", "access_key_id = ASIAMADEUP"), ("key", key)]
     assert found("password=hunter2") == found(f"aws_secret_access_key = {key}") == found("DB_USER=robin") == []
+
+
+def test_token_files_go_where_spark_writes():
+    paths = ["s3a://bucket/a b/x", "s3n://bucket/x", "s3://bucket/x", "dbfs:/run/x", "dbfs:///run/x", "file:/tmp/x", "/tmp/a:b", "hdfs://name/x"]
+    wanted = ["s3://bucket/a b/x", "s3://bucket/x", "s3://bucket/x", "/dbfs/run/x", "/dbfs/run/x", "file:/tmp/x", "/tmp/a:b", "hdfs://name/x"]
+    assert [arrow_path(p) for p in paths] == wanted
