@@ -1,6 +1,8 @@
 """Tables that outlive their process, and the monthly run over them."""
 
 import os
+import subprocess
+import sys
 
 import pytest
 
@@ -49,3 +51,27 @@ def test_a_table_never_written_is_an_error_and_an_empty_one_is_not(spark, scratc
         read_lasting(spark, scratch_dir, "trips", STORED_SCHEMA)
     replace_lasting(spark.createDataFrame([], STORED_SCHEMA), scratch_dir, "trips", STORED_SCHEMA, "pickup_datetime")
     assert read_lasting(spark, scratch_dir, "trips", STORED_SCHEMA).count() == 0
+
+
+def test_a_session_leaves_its_executors_to_a_load(scratch_dir):
+    steps = """
+import sys, time
+from pyspark.sql import SparkSession
+from farebox.plans.monthly import executors_released
+
+settings = {"spark.master": "local-cluster[1,1,1024]", "spark.executor.memory": "600m", "spark.ui.enabled": "false", "spark.local.dir": sys.argv[1]}
+spark = SparkSession.builder.config(map=settings).getOrCreate()
+context = spark.sparkContext._jsc.sc()
+assert spark.range(10).count() == 10
+with executors_released(spark):
+    until = time.time() + 30
+    while context.getExecutorIds().size() and time.time() < until:
+        time.sleep(0.2)
+    assert context.getExecutorIds().size() == 0
+assert spark.range(10).count() == 10
+spark.stop()
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")} | {"PYTHONPATH": root}
+    done = subprocess.run([sys.executable, "-c", steps, scratch_dir], env=env, cwd=scratch_dir, capture_output=True, text=True, timeout=120)
+    assert done.returncode == 0, done.stderr[-2000:]
