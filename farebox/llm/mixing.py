@@ -64,7 +64,13 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def _partial_passes(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+def _kept(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """The same few rows read back from ``folder``, so that later steps don't plan and compute them again."""
+    rows.write.parquet(posixpath.join(folder, name))
+    return rows.sparkSession.read.parquet(posixpath.join(folder, name))
+
+
+def _partial_passes(sizes: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
     """Per source: whole passes, the hash up to which one more pass goes, and one more document.
 
     The pass stops before it exceeds the target.  The document whose size is
@@ -83,7 +89,7 @@ def _partial_passes(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         .groupBy("p.source").agg(F.min_by(F.struct("slice", (F.col("up_to") - F.col("words")).alias("before")), "slice").alias("end"))
         .select("source", "end.*")
     )
-    plan = plan.alias("p").join(ends.alias("e"), same("p", "e"), "left").select("p.*", "slice", "before")
+    plan = _kept(plan.alias("p").join(ends.alias("e"), same("p", "e"), "left").select("p.*", "slice", "before"), folder, "slices")
     # Inside the slice where the pass ends, documents are taken one by one.
     inside = sliced.alias("d").join(plan.alias("p"), same("d", "p") & (F.col("d.slice") == F.col("p.slice")))
     inside = inside.select("d.source", "key", "size", "before", "rest")
@@ -99,6 +105,7 @@ def _partial_passes(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         F.when(F.col("slice").isNull(), F.lit(2**63 - 1)).otherwise(F.coalesce("last", start)).alias("last"),
         F.when(F.col("slice").isNull(), F.lit(0.0)).otherwise(F.col("rest") - F.coalesce("reached", "before")).alias("gap"),
     )
+    plan = _kept(plan, folder, "passes")
     away = F.abs(F.col("size") - F.col("gap"))
     # Each source's plan is repeated for every salt, so one large source doesn't fill a single task.
     salted = plan.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -182,8 +189,9 @@ def plan_mix(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     docs.select("source", _key().alias("key"), size.alias("size")).write.parquet(posixpath.join(folder, "sizes"))
     sizes = docs.sparkSession.read.parquet(posixpath.join(folder, "sizes"))
-    _deal_blocks(_partial_passes(sizes, source_targets(sizes)), levels).write.parquet(posixpath.join(folder, "sources"))
-    return docs.sparkSession.read.parquet(posixpath.join(folder, "sources"))
+    targets = _kept(source_targets(sizes), folder, "targets")
+    plan = _kept(_partial_passes(sizes, targets, folder), folder, "plan")
+    return _kept(_deal_blocks(plan, levels), folder, "sources")
 
 
 def _planned(docs: DataFrame, levels: int) -> DataFrame:
