@@ -40,8 +40,10 @@ REPORTED = 2000
 MAP_BITS, PLACE_BITS = 1 << 25, 40
 #: Tallies that a task gathers before it sends them.
 TALLIES = 500_000
-#: Phrases of stripes that a task gathers before it sends them.
-ENTRIES = 300_000
+#: Phrases of stripes that a task gathers before it adds up equal ones.
+ENTRIES = 500_000
+#: Different phrases that a task keeps in its stripes before it sends them.
+KEPT = 300_000
 #: Bytes of text that a task handles at once.
 PIECE = 1 << 20
 #: Parts that a stripe is cut into by its next words; that of the empty prefix has every word.
@@ -180,19 +182,23 @@ def _entries(lang: pa.Array, prefix: pa.Array, next_word: pa.Array, part: np.nda
 def _stripes(maps: list[bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Stripes of all prefixes, with the next words that make a phrase on the map of its size."""
 
-    def merged(held: list[pa.Table]) -> pa.RecordBatch:
-        """Add up equal phrases, and gather those of one prefix and part in a stripe."""
+    def summed(held: list[pa.Table]) -> pa.Table:
+        """Each phrase once, its counts added up."""
         entries = pa.concat_tables(held)
         _, first, same = np.unique(entries["phrase"].to_numpy(), return_index=True, return_inverse=True)
         counts = np.bincount(same, entries["count"].to_numpy()).astype(np.int64)
-        stripe, part = entries["stripe"].to_numpy()[first], entries["part"].to_numpy()[first]
+        return entries.drop_columns("count").take(pa.array(first)).append_column("count", pa.array(counts))
+
+    def gathered(entries: pa.Table) -> pa.RecordBatch:
+        """The different phrases of each prefix and part in one stripe."""
+        stripe, part = entries["stripe"].to_numpy(), entries["part"].to_numpy()
         order = np.lexsort((part, stripe))
         stripe, part = stripe[order], part[order]
         heads = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (stripe[1:] != stripe[:-1])))
-        texts = entries.select(["lang", "prefix"]).take(first[order[heads]]).combine_chunks()
+        texts = entries.select(["lang", "prefix"]).take(pa.array(order[heads])).combine_chunks()
         offsets = pa.array(np.append(heads, len(order)).astype(np.int32))
-        next_words = entries["next"].take(pa.array(first[order])).combine_chunks().cast(pa.string())
-        lists = [pa.ListArray.from_arrays(offsets, x) for x in (next_words, pa.array(counts[order]))]
+        next_words, counts = (entries[c].take(pa.array(order)).combine_chunks() for c in ("next", "count"))
+        lists = [pa.ListArray.from_arrays(offsets, x) for x in (next_words.cast(pa.string()), counts)]
         columns = [*(c.combine_chunks().cast(pa.string()) for c in texts.columns), pa.array(part[heads]), *lists]
         return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "part", "next", "count"])
 
@@ -205,10 +211,12 @@ def _stripes(maps: list[bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                 prefixes = phrases.longer()
                 held.append(_found(phrases, prefixes, frequent))
             if sum(x.num_rows for x in held) > ENTRIES:
-                yield merged(held)
-                held = []
+                held = [summed(held)]
+                if held[0].num_rows > KEPT:
+                    yield gathered(held[0])
+                    held = []
         if sum(x.num_rows for x in held):
-            yield merged(held)
+            yield gathered(summed(held))
 
     return run
 
