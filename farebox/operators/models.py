@@ -60,9 +60,22 @@ def with_features(df: DataFrame, spec: ModelSpec) -> DataFrame:
     return df.select("*", *[FEATURES[f]().alias(f"_f_{f}") for f in spec.features])
 
 
+def training_rows(train: DataFrame, label: Column, spec: ModelSpec) -> DataFrame:
+    """Features and label of all rows of ``train``, dealt evenly over the session's cores.
+
+    Training passes over the rows hundreds of times.  A file is read in as
+    many parts as it has row groups, often only one, and without an even deal
+    each pass would wait for the task that has them.  Rows are sorted in each
+    part, so that their order doesn't depend on when they arrive.
+    """
+    names = [f"_f_{f}" for f in spec.features]
+    data = with_features(train, spec).select(*names, label.cast("double").alias("_label"))
+    return data.repartition(2 * train.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions(*names, "_label")
+
+
 def fit_and_save(train: DataFrame, label: Column, spec: ModelSpec, path: str, seed: int = 7) -> PipelineModel:
     """Fit a GBT pipeline on ``train`` and save it to ``path`` (overwriting)."""
-    data = with_features(train, spec).withColumn("_label", label.cast("double"))
+    data = training_rows(train, label, spec)
     assembler = VectorAssembler(inputCols=[f"_f_{f}" for f in spec.features], outputCol="_features")
     gbt = GBTRegressor(
         featuresCol="_features",

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from farebox.operators.models import duration_seconds
+from farebox.operators.models import FARE, duration_seconds, training_rows
 from farebox.plans.analytics import fare_model, tip_model, trip_duration_model, zone_demand_clusters, zone_demand_forecast
 from farebox.plans.raw import clean_trips_job
 
@@ -16,6 +16,13 @@ def mae_ratio(pred, cleaned, label, cond, baseline):
     return r[0] / r[1]
 
 
+def test_training_rows_are_dealt_evenly(spark, sf01):
+    stored = spark.read.parquet(os.path.join(sf01, "stored_trips.parquet")).coalesce(1)  # as from a file with one row group
+    sizes = [r["count"] for r in training_rows(stored, F.col("fare_amount"), FARE).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == stored.count()
+    assert len(sizes) >= spark.sparkContext.defaultParallelism and max(sizes) <= 1.2 * min(sizes)
+
+
 def test_models_beat_baselines(spark, sf01, scratch_dir):
     stored = spark.read.parquet(os.path.join(sf01, "stored_trips.parquet"))
     cleaned = clean_trips_job(spark, sf01).cache()
