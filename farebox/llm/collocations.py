@@ -17,6 +17,7 @@ their parts, and for each phrase the most frequent longer one that contains it.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import posixpath
 from collections.abc import Callable, Iterator
@@ -134,8 +135,7 @@ def _tallies(size: int, shorter: bytes | None) -> Callable[[Iterator[pa.RecordBa
                     before = phrases.longer()
                 use = phrases.left >= size
                 if shorter is not None:
-                    maybe = _known(_places(before), shorter)
-                    use &= maybe & np.append(maybe[1:], False)[: len(maybe)]
+                    use &= _within_known(before, shorter)
                 held.append(np.stack(np.unique(_places(phrases.hashes[use]), return_counts=True)))
             if batch is None or sum(x.shape[1] for x in held) > TALLIES:
                 held = [summed(held)]
@@ -157,10 +157,19 @@ def _map(tallies: DataFrame) -> bytes:
     return bytes(out)
 
 
-def _found(phrases: Phrases, prefixes: np.ndarray, frequent: bytes) -> pa.Table:
+def _within_known(prefixes: np.ndarray, shorter: bytes) -> np.ndarray:
+    """Whether phrases may be frequent without their last word, and without their first."""
+    maybe = _known(_places(prefixes), shorter)
+    return maybe & np.append(maybe[1:], False)[: len(maybe)]
+
+
+def _found(phrases: Phrases, prefixes: np.ndarray, frequent: bytes, shorter: bytes | None) -> pa.Table:
     """The phrases that are on the map of their size, each once: prefix, next word and count."""
     size = phrases.size
-    at = np.flatnonzero((phrases.left >= size) & _known(_places(phrases.hashes), frequent))
+    use = (phrases.left >= size) & _known(_places(phrases.hashes), frequent)
+    if shorter is not None:  # drops most false hits
+        use &= _within_known(prefixes, shorter)
+    at = np.flatnonzero(use)
     own, first, counts = np.unique(phrases.hashes[at], return_index=True, return_counts=True)
     at = at[first]
     part = phrases.words[at + size - 1] % np.uint64(STRIPE_PARTS if size > 1 else WORD_PARTS)
@@ -207,9 +216,9 @@ def _stripes(maps: list[bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         for batch in pieces(batches, size=PIECE):
             phrases = Phrases(batch.column("lang"), batch.column("text"))
             held.append(_totals(phrases))
-            for frequent in maps:
+            for shorter, frequent in zip([None, *maps], maps):
                 prefixes = phrases.longer()
-                held.append(_found(phrases, prefixes, frequent))
+                held.append(_found(phrases, prefixes, frequent, shorter))
             if sum(x.num_rows for x in held) > ENTRIES:
                 held = [summed(held)]
                 if held[0].num_rows > KEPT:
@@ -221,6 +230,32 @@ def _stripes(maps: list[bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
+def _merged(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add up stripes of one prefix and part, which follow each other; returns totals, and phrases that occur ``least`` times."""
+    key = ["lang", "prefix", "part"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None and not batch.num_rows:
+                continue
+            if batch is not None:
+                owners = pc.list_parent_indices(batch.column("next"))
+                columns = [batch.column(c).take(owners) for c in key] + [pc.list_flatten(batch.column(c)) for c in ("next", "count")]
+                held.append(pa.table(columns, [*key, "next", "count"]))
+            if not held:
+                continue
+            summed = pa.concat_tables(held).group_by([*key, "next"]).aggregate([("count", "sum")]).rename_columns([*key, "next", "count"])
+            held = []
+            if batch is not None:  # the last stripe may go on in the next batch
+                last = functools.reduce(pc.and_, (pc.equal(summed[c], batch.column(c)[-1]) for c in key))
+                summed, held = summed.filter(pc.invert(last)), [summed.filter(last)]
+            use = pc.or_(pc.greater_equal(summed["count"], least), pc.is_null(summed["next"]))
+            yield from summed.filter(use).select(["lang", "prefix", "next", "count"]).to_batches()
+
+    return run
+
+
 def _counted(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merged stripes as rows lang, prefix, phrase and count, and lang with its number of words, ``n``."""
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
@@ -231,8 +266,7 @@ def _counted(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             break
     sent = rows.mapInArrow(_stripes(maps), "lang string, prefix string, part int, next array<string>, count array<long>")
     key = ["lang", "prefix", "part"]
-    entries = sent.repartition(*key).select(*key, F.inline(F.arrays_zip("next", "count")))
-    merged = entries.groupBy(*key, "next").agg(F.sum("count").alias("count")).where((F.col("count") >= LEAST_COUNT) | F.col("next").isNull())
+    merged = sent.repartition(*key).sortWithinPartitions(*key).mapInArrow(_merged(LEAST_COUNT), "lang string, prefix string, next string, count long")
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat(F.col("prefix"), F.lit(" "), F.col("next")))
     path = posixpath.join(run_folder(docs.sparkSession, "collocations", "stripes"), "merged")
     merged.select("lang", "prefix", phrase.alias("phrase"), "count").write.parquet(path)
