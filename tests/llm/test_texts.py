@@ -33,6 +33,22 @@ def test_similar_lines_share_a_key():
         assert set(keys[lines == 0] >> 16) & set(keys[lines == 1] >> 16), (size, len(other))
 
 
+def test_lines_have_few_keys_and_none_is_missing():
+    draws = random.Random(6)
+    plain = pa.array([" ".join(f"w{draws.randrange(10**6)}" for _ in range(50)) for _ in range(100)])
+    assert len(line_keys(lines_of(plain)[0])[0]) < 9 * len(plain)
+    for size in [9, 10, 19, 20, 45, 50, 99, 100] * 20:  # the edits hit as many of the line's keys as they can
+        line = [f"w{draws.randrange(draws.choice([20, 10**6]))}" for _ in range(size)]
+        left = {int(k) & 0xFFFF for k in line_keys(lines_of(pa.array([" ".join(line)]))[0])[0]}
+        other = list(line)
+        for _ in range(size // 10):
+            at = max(range(size), key=lambda i: (i in left) + (i - 1 in left))
+            other[at] = f"x{draws.random()}"
+            left -= {at - 1, at}
+        keys, lines = line_keys(lines_of(pa.array([" ".join(line), " ".join(other)]))[0])
+        assert set(keys[lines == 0] >> 16) & set(keys[lines == 1] >> 16), size
+
+
 def test_secret_spans():
     # The value is made up for the test.
     assert sure_spans("token = abcdefghijklmn") == [(0, 0, 22)]
