@@ -9,7 +9,8 @@ Nearly all phrases are rare, so stripes leave them out.  A turn for each length
 tallies phrases by a short hash, and a bitmap of fixed size notes the places of
 those that may be frequent.  A phrase can only be frequent if it is so without
 its last word and without its first, so later turns tally few others.  False
-hits on the map cost some counting but change no result.
+hits on the map cost some counting but change no result.  The longest phrases
+need no turn: hardly any is rare if both phrases of one word less are frequent.
 
 The merged stripes give everything: phrases with their counts, the totals of
 their parts, and for each phrase the most frequent longer one that contains it.
@@ -163,10 +164,12 @@ def _within_known(prefixes: np.ndarray, shorter: bytes) -> np.ndarray:
     return maybe & np.append(maybe[1:], False)[: len(maybe)]
 
 
-def _found(phrases: Phrases, prefixes: np.ndarray, frequent: bytes, shorter: bytes | None) -> pa.Table:
-    """The phrases that are on the map of their size, each once: prefix, next word and count."""
+def _found(phrases: Phrases, prefixes: np.ndarray, frequent: bytes | None, shorter: bytes | None) -> pa.Table:
+    """The phrases that are on the map of their size, if it has one, each once: prefix, next word and count."""
     size = phrases.size
-    use = (phrases.left >= size) & _known(_places(phrases.hashes), frequent)
+    use = phrases.left >= size
+    if frequent is not None:
+        use &= _known(_places(phrases.hashes), frequent)
     if shorter is not None:  # drops most false hits
         use &= _within_known(prefixes, shorter)
     at = np.flatnonzero(use)
@@ -188,8 +191,11 @@ def _entries(lang: pa.Array, prefix: pa.Array, next_word: pa.Array, part: np.nda
     return pa.table(texts | {"part": part.astype(np.int32)} | dict(zip(("stripe", "phrase", "count"), numbers)))
 
 
-def _stripes(maps: list[bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Stripes of all prefixes, with the next words that make a phrase on the map of its size."""
+def _stripes(maps: list[bytes | None]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Stripes of all prefixes, with the next words that make a phrase on the map of its size.
+
+    The last map may be None: then the one before alone decides.
+    """
 
     def summed(held: list[pa.Table]) -> pa.Table:
         """Each phrase once, its counts added up."""
@@ -259,11 +265,13 @@ def _merged(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def _counted(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merged stripes as rows lang, prefix, phrase and count, and lang with its number of words, ``n``."""
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    maps: list[bytes] = []
-    for size in range(1, LONGEST + 1):
+    maps: list[bytes | None] = []
+    for size in range(1, LONGEST):
         maps.append(_map(rows.mapInArrow(_tallies(size, maps[-1] if maps else None), "place long, count long")))
         if not any(maps[-1]):
             break
+    else:
+        maps.append(None)
     sent = rows.mapInArrow(_stripes(maps), "lang string, prefix string, part int, next array<string>, count array<long>")
     key = ["lang", "prefix", "part"]
     merged = sent.repartition(*key).sortWithinPartitions(*key).mapInArrow(_merged(LEAST_COUNT), "lang string, prefix string, next string, count long")
